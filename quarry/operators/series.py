@@ -31,16 +31,25 @@ def trailing_rows(
     fields: list[str],
     out: str = "window",
     chunk_span: int = DEFAULT_CHUNK_SPAN,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the row and up to ``k - 1`` preceding rows of its series, oldest first.
 
-    Each element is a struct of ``fields``.  ``order`` must be unique within a
-    series (deduplicate first) and integral, since chunks are ranges of it.
+    Each element is a struct of ``fields``.  ``order`` must be integral, since
+    chunks are ranges of it, and unique within a series; with ``distinct`` rows
+    repeating a (series, order) pair are reduced to one inside the same shuffle
+    that forms the windows (they must be copies of each other).
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     item = F.struct(*[F.col(f) for f in fields])
-    staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span))).withColumn("_item", item)
+    staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)))
+    if distinct:
+        # The chunk is a function of the position, so de-duplicating on
+        # (series, chunk, position) after hashing on (series, chunk) needs no
+        # second exchange.
+        staged = staged.repartition(series, "_chunk").dropDuplicates([series, "_chunk", order])
+    staged = staged.withColumn("_item", item)
     in_chunk = Window.partitionBy(series, "_chunk").orderBy(order)
     staged = (
         staged.withColumn("_pos", F.row_number().over(in_chunk))
