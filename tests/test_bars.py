@@ -86,3 +86,53 @@ def test_quantiles_within_rank_bound(spark, data_dir, scale):
             target = math.ceil(quant * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (company, quant)
+
+
+@pytest.mark.parametrize("query,sql", [(q.stream_stock_anomalies, q.STOCK_WINDOW_ANOMALIES_SQL), (q.stream_latest_bar_anomalies, q.LATEST_BAR_ANOMALIES_SQL)])
+def test_stream_matches_sql(spark, data_dir, query, sql):
+    root = os.path.join(data_dir, "sf0.001")
+    assert_same(query(spark, root), sql, root)
+
+
+def _split_table(spark, root, target, parts):
+    """Write the bars as ``parts`` files, each holding a later range of every series' positions."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bars = read_table(spark, root, "price_bars")
+    ranked = bars.withColumn("_part", F.ntile(parts).over(Window.partitionBy("file_path").orderBy("line_no")))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{target}/part-{i:03d}")
+
+
+@pytest.mark.parametrize("emit", ["window", "latest"])
+def test_stream_cut_and_restart_equal_batch(spark, data_dir, tmp_path, emit):
+    import time
+
+    from quarry.streaming.runner import StreamPaths, drain, read_output
+    from quarry.streaming.bars import alerts_of
+
+    root = os.path.join(data_dir, "odd")
+    src = str(tmp_path / "bars")
+    _split_table(spark, root, src, 4)
+    schema = read_table(spark, root, "price_bars").schema
+    paths = StreamPaths.under(str(tmp_path / "run"))
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+
+    # First run stops after two files; the second resumes from the checkpoint.
+    query = q.run_bar_stream(spark, stream(), paths, emit, trigger=None)
+    while len(query.recentProgress) < 2:
+        time.sleep(0.5)
+    query.stop()
+    drain(q.run_bar_stream(spark, stream(), paths, emit))
+    got = sorted(map(tuple, alerts_of(read_output(spark, paths), emit).collect()), key=repr)
+    bars = read_table(spark, root, "price_bars")
+    batch = ops.window_anomalies(bars) if emit == "window" else ops.latest_anomalies(bars)
+    want = sorted(map(tuple, batch.collect()), key=repr)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-9) for x, y in zip(a, b)), (a, b)
+    late = read_output(spark, paths).where("kind = 'late'").count()
+    assert late > 0  # the repeated rows of the table arrive as late rows
