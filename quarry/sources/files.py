@@ -52,25 +52,25 @@ def file_listing(spark: SparkSession, root: str, relative: bool = False) -> Data
 
 
 def text_lines_per_file(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Lines per file through the splittable text source, for files of any size.
+    """(path relative to ``root``, n_lines) through the splittable text source, for files of any size.
 
     Large files are cut into splits and counted in parallel; the line rule is
-    the text-mode one (LF, CR+LF or lone CR).  Files with no lines are reported
-    with 0 through the listing.
+    the text-mode one (LF, CR+LF or lone CR).  Files with no lines, zero-byte
+    ones included, come from the listing with 0.
     """
+    from quarry.sources.series_csv import decoded_file_path
+
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    prefix = qualified(spark, root)
     counted = (
         reader.load(root)
-        .select(F.col("_metadata.file_path").alias("path"))
+        .select(relative_path(decoded_file_path(), prefix).alias("path"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    listing = binary_scan(spark, root, glob=glob, with_content=False).select(
-        F.url_decode(F.col("path")).alias("path")
-    )
-    counted = counted.select(F.url_decode(F.col("path")).alias("path"), "n_lines")
+    listing = list_files(spark, root, glob=glob).select("path")
     return listing.join(counted, "path", "left").select("path", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 
