@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import images as ops
+from quarry.operators.files import restrict_to_keys
 from quarry.session import fresh_work_dir
 from quarry.sources.tables import read_table, stream_table
-from quarry.streaming.runner import StreamPaths, drain, read_output, start_append
+from quarry.streaming.runner import StreamPaths, drain, read_batches, start_batches
 
 IMAGE_TOPIC = "image-paths"
 
@@ -136,9 +137,12 @@ def image_first_predictions(spark: SparkSession, root: str, n: int = 5) -> DataF
 
 
 def classify_requests(messages: DataFrame, files: DataFrame, model_loader) -> DataFrame:
-    """Classify the image each path message names; a JSON error when it is missing or undecodable."""
+    """Classify the image each path message names; a JSON error when it is missing or undecodable.
+
+    Only the requested objects are read from the store (their paths filter its scan).
+    """
     requests = messages.select("partition", "offset", F.col("value").cast("string").alias("path"))
-    stored = files.select(F.col("path").alias("_path"), "content")
+    stored = restrict_to_keys(files, requests).select(F.col("path").alias("_path"), "content")
     joined = requests.join(stored, requests["path"] == stored["_path"], "left")
     scored = ops.classify(joined, model_loader)
     return scored.select(
@@ -152,7 +156,16 @@ def classify_requests(messages: DataFrame, files: DataFrame, model_loader) -> Da
 def stream_image_classify(spark: SparkSession, root: str) -> DataFrame:
     """Image-path messages streamed in and classified one by one; the predictions appended."""
     messages = stream_table(spark, root, "topic_messages").where(F.col("topic") == IMAGE_TOPIC)
-    results = classify_requests(messages, _files(spark, root), image_model(spark, root))
     paths = StreamPaths.under(fresh_work_dir(spark, "image-stream"))
-    drain(start_append(results, paths))
-    return read_output(spark, paths)
+    drain(start_image_classifier(messages, _files(spark, root), image_model(spark, root), paths))
+    return read_batches(spark, paths, "partition int, offset bigint, path string, prediction string")
+
+
+def start_image_classifier(messages: DataFrame, files: DataFrame, model_loader, paths: StreamPaths, trigger="availableNow"):
+    """Streaming classifier over path messages; each micro-batch's results land in their own folder."""
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        results = classify_requests(batch, files, model_loader)
+        results.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+
+    return start_batches(messages, paths, handle, trigger=trigger)
