@@ -106,6 +106,19 @@ def pooled_features(tensor: np.ndarray, grid: int = 8) -> np.ndarray:
 # ---- table operators -------------------------------------------------------
 
 
+def spread(images: DataFrame) -> DataFrame:
+    """Spread rows over every core before per-image Python work when the input has fewer partitions.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    few big files (whole-file tables are split only by row group) are
+    redistributed so decoding and inference do not run in one task.
+    """
+    cores = images.sparkSession.sparkContext.defaultParallelism
+    if images.rdd.getNumPartitions() < cores:
+        return images.repartition(cores)
+    return images
+
+
 def catalog(files: DataFrame, root: str = PHOTO_ROOT, keep_content: bool = False) -> DataFrame:
     """Image files (.ppm / .pgm, not hidden) with folder label and header size."""
     width, height = image_size("content")
@@ -170,7 +183,7 @@ def model_inputs(images: DataFrame, content_col: str = "content") -> DataFrame:
                     out.append(None)
             yield pd.Series(out, dtype=object)
 
-    return images.withColumn("tensor", preprocess(F.col(content_col)))
+    return spread(images).withColumn("tensor", preprocess(F.col(content_col)))
 
 
 def image_features(images: DataFrame, content_col: str = "content") -> DataFrame:
@@ -187,7 +200,7 @@ def image_features(images: DataFrame, content_col: str = "content") -> DataFrame
                     out.append(None)
             yield pd.Series(out, dtype=object)
 
-    return images.withColumn("features", features(F.col(content_col)))
+    return spread(images).withColumn("features", features(F.col(content_col)))
 
 
 class CentroidModel:
@@ -266,7 +279,7 @@ def classify(
             yield pd.DataFrame({"index": pd.array(index, dtype="Int32"), "class": cls, "desc": desc,
                                 "score": pd.array(score, dtype="Float32"), "error": error})
 
-    return images.withColumn("prediction", run(F.col(content_col)))
+    return spread(images).withColumn("prediction", run(F.col(content_col)))
 
 
 def prediction_json(prediction: F.Column) -> F.Column:

@@ -74,6 +74,28 @@ def text_lines_per_file(spark: SparkSession, root: str, glob: str | None = None)
     return listing.join(counted, "path", "left").select("path", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 
+def text_scan(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(path, line) for every line of every file under ``root``, through the splittable text source."""
+    from quarry.sources.series_csv import decoded_file_path
+
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root).select(decoded_file_path().alias("path"), F.col("value").alias("line"))
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV part files with a header, ISO dates and empty fields for NULLs."""
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True, **options) -> DataFrame:
     """CSV read against a declared schema, so no inference pass runs over the data."""
     reader = spark.read.schema(schema).option("header", header)
