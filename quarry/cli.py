@@ -156,6 +156,37 @@ def digit_tuning(spark: SparkSession, args) -> None:
     _write(first, f"{args.output}/first_errors", "csv", args.mode)
 
 
+def quarantine(spark: SparkSession, args) -> None:
+    """Split raw rows into a clean table and a quarantine table with reasons."""
+    from quarry.operators import bars, clicks, digits
+    from quarry.sources.files import write_split
+
+    _guard([args.input], args.output)
+    rows = spark.read.parquet(args.input)
+    if args.kind == "clicks":
+        clean, rejected = clicks.split_clicks(rows)
+    elif args.kind == "bars":
+        clean, rejected = bars.split_bars(rows)
+    else:
+        checked = rows.withColumn("reasons", digits.row_problems(rows))
+        clean = checked.where(F.size("reasons") == 0).drop("reasons")
+        rejected = checked.where(F.size("reasons") > 0)
+    write_split(clean, rejected, f"{args.output}/clean", f"{args.output}/quarantine", args.mode)
+
+
+def announce_objects(spark: SparkSession, args) -> None:
+    """Publish the path of every object under a prefix as one unkeyed message."""
+    from quarry.sources.files import list_files
+    from quarry.sources.topics import as_messages, publish
+
+    listing = list_files(spark, args.input, include_hidden=True)
+    paths = listing.select(F.concat(F.lit(args.prefix.rstrip("/")), F.col("path")).alias("path"))
+    publish(
+        as_messages(paths, "path", args.topic), transport=args.transport, location=args.topic_location,
+        bootstrap_servers=args.bootstrap_servers, acks="all",
+    )
+
+
 def stream_job(spark: SparkSession, args) -> None:
     """Streaming consumers; each keeps ``<output>/_checkpoints`` and resumes from it."""
     from quarry.functions.lines import lf_segment_count, text_line_count
@@ -258,6 +289,19 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True)
     p.add_argument("--seed", type=int, default=42)
 
+    p = job("quarantine", quarantine, "write clean and quarantined rows of a raw table")
+    p.add_argument("kind", choices=["clicks", "bars", "digits"])
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+
+    p = job("announce-objects", announce_objects, "publish every stored object's path to a topic")
+    p.add_argument("--input", required=True)
+    p.add_argument("--prefix", default="/data/photos")
+    p.add_argument("--topic", default="image-paths")
+    p.add_argument("--transport", choices=["files", "kafka"], default="files")
+    p.add_argument("--topic-location", default=None)
+    p.add_argument("--bootstrap-servers", default=None)
+
     p = job("stream", stream_job, "run a streaming consumer")
     p.add_argument("kind", choices=["line-counts", "upload-segments", "message-count", "record-count",
                                     "decode-alerts", "alert-counts", "window-anomalies", "latest-anomalies"])
@@ -275,11 +319,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(f"quarry-{args.job}", master=args.master)
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(f"quarry-{args.job}", master=args.master)
     try:
         args.fn(spark, args)
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

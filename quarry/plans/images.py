@@ -19,6 +19,7 @@ from quarry.sources.tables import read_table, stream_table
 from quarry.streaming.runner import StreamPaths, drain, read_batches, start_batches
 
 IMAGE_TOPIC = "image-paths"
+PHOTO_PREFIX_DEFAULT = "/data/photos"
 
 # Content as text with its whitespace bytes restored (DuckDB renders other
 # non-printable bytes, and the backslash, as \xHH escapes).
@@ -71,6 +72,18 @@ FROM m LEFT JOIN p ON m.path = p.path
 """
 
 
+# Image file names, any case: .ppm or .pgm.
+IMAGE_GLOB = "*.[pP][pPgG][mM]"
+
+
+def read_photo_root(spark: SparkSession, folder: str, prefix: str = PHOTO_PREFIX_DEFAULT) -> DataFrame:
+    """Whole image files under ``folder`` (recursively, filtered by name), paths as ``prefix`` + relative path."""
+    from quarry.sources.files import binary_scan
+
+    files = binary_scan(spark, folder, glob=IMAGE_GLOB, relative=True)
+    return files.withColumn("path", F.concat(F.lit(prefix.rstrip("/")), F.col("path")))
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "image_files")
 

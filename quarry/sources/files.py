@@ -96,6 +96,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def write_split(clean: DataFrame, quarantined: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
+    """Write usable rows and rejected rows (with their reasons) to two tables."""
+    clean.write.mode(mode).parquet(clean_path)
+    quarantined.write.mode(mode).parquet(quarantine_path)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True, **options) -> DataFrame:
     """CSV read against a declared schema, so no inference pass runs over the data."""
     reader = spark.read.schema(schema).option("header", header)
