@@ -99,7 +99,8 @@ def version_problems(raw: DataFrame, start_col: str = "start_text", end_col: str
     # Open as loaded: any version whose end does not parse is open to the merge.
     versions = versions.withColumn("_open", F.col("end_date").isNull())
     open_counts = (
-        versions.where("_open").groupBy(F.col("pid").alias("_pid")).agg(F.count_distinct("sno").alias("_n_open"))
+        # Versions are distinct by sno here, so counting rows counts versions.
+        versions.where("_open").groupBy(F.col("pid").alias("_pid")).agg(F.count(F.lit(1)).alias("_n_open"))
     )
     checked = versions.join(open_counts, versions["pid"] == open_counts["_pid"], "left")
     reasons = F.filter(

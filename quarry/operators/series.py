@@ -32,13 +32,15 @@ def trailing_rows(
     out: str = "window",
     chunk_span: int = DEFAULT_CHUNK_SPAN,
     distinct: bool = False,
+    copies_col: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the row and up to ``k - 1`` preceding rows of its series, oldest first.
 
     Each element is a struct of ``fields``.  ``order`` must be integral, since
     chunks are ranges of it, and unique within a series; with ``distinct`` rows
     repeating a (series, order) pair are reduced to one inside the same shuffle
-    that forms the windows (they must be copies of each other).
+    that forms the windows (they must be copies of each other), and
+    ``copies_col`` (if given) receives how many rows each pair had.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -48,7 +50,15 @@ def trailing_rows(
         # The chunk is a function of the position, so de-duplicating on
         # (series, chunk, position) after hashing on (series, chunk) needs no
         # second exchange.
-        staged = staged.repartition(series, "_chunk").dropDuplicates([series, "_chunk", order])
+        keys = [series, "_chunk", order]
+        others = [c for c in staged.columns if c not in keys]
+        staged = (
+            staged.repartition(series, "_chunk")
+            .groupBy(*keys)
+            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias(copies_col or "_copies"))
+        )
+        if copies_col is None:
+            staged = staged.drop("_copies")
     staged = staged.withColumn("_item", item)
     in_chunk = Window.partitionBy(series, "_chunk").orderBy(order)
     staged = (
