@@ -97,11 +97,12 @@ def publish(
     location: str | None = None,
     bootstrap_servers: str | None = None,
     acks: str = "all",
+    mode: str = "append",
 ) -> None:
     """Write records (key, value, topic) to the broker, waiting for ``acks``.
 
-    With the file transport the records are appended to ``location`` with a
-    partition of 0 and offsets that rise with the write order.
+    With the file transport the records are written to ``location`` (appended
+    by default) with a partition of 0 and offsets that rise with the write order.
     """
     if transport == "kafka":
         (
@@ -111,7 +112,7 @@ def publish(
             .save()
         )
         return
-    _as_records(messages).write.mode("append").parquet(location)
+    _as_records(messages).write.mode(mode).parquet(location)
 
 
 def _as_records(messages: DataFrame, batch_id: int = 0) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quarry.operators.files import count_for_events, event_paths, restrict_to_keys
+from quarry.operators.files import arrival_notices, count_for_events, event_paths, restrict_to_keys
+from quarry.sources.topics import as_messages, publish
 from quarry.streaming.runner import StreamPaths, start_batches
 
 
@@ -35,3 +36,33 @@ def start_event_counts(
         counted.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
 
     return start_batches(events, paths, handle, trigger=trigger, interval=interval)
+
+
+def start_arrival_notices(
+    events: DataFrame,
+    paths: StreamPaths,
+    topic: str,
+    transport: str = "files",
+    topic_location: str | None = None,
+    bootstrap_servers: str | None = None,
+    trigger: str | None = "availableNow",
+    interval: str | None = None,
+):
+    """Publish the name of every finished upload as one unkeyed message, and record what was sent.
+
+    One query does both per micro-batch.  With the file transport each batch's
+    messages go to their own folder, replaced on a replay, so every notice is
+    published exactly once; a broker receives a replayed batch again.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        notices = arrival_notices(batch).cache()
+        notices.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+        messages = as_messages(notices, "value", topic)
+        if transport == "files":
+            publish(messages, location=f"{topic_location}/batch-{epoch_id:012d}", mode="overwrite")
+        else:
+            publish(messages, transport=transport, bootstrap_servers=bootstrap_servers, acks="all")
+        notices.unpersist()
+
+    return start_batches(events, paths, handle, trigger=trigger, interval=interval)
