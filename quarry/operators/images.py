@@ -291,3 +291,28 @@ def prediction_json(prediction: F.Column) -> F.Column:
 
 def error_json(message: str) -> str:
     return json.dumps({"error": message})
+
+
+def held_out(images: DataFrame, share: float = 0.2, seed: int = 7) -> F.Column:
+    """Whether an image belongs to the held-out share, by a hash of its path (stable across runs)."""
+    bucket = F.pmod(F.xxhash64(F.col("path"), F.lit(seed)), F.lit(1000))
+    return bucket < int(share * 1000)
+
+
+def label_accuracy(images: DataFrame, share: float = 0.2, seed: int = 7) -> DataFrame:
+    """Held-out accuracy of the centroid classifier per folder label.
+
+    Labelled images are split by a hash of their path; centroids are fitted on
+    the rest and the held-out images classified.  One row per label with
+    held-out images: label, n_images, n_readable, n_correct, accuracy (over
+    readable images).
+    """
+    labelled = images.where(F.col("label") != "")
+    test = labelled.where(held_out(labelled, share, seed))
+    model = fit_centroid_model(labelled.where(~held_out(labelled, share, seed)))
+    scored = classify(test, model)
+    return scored.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_images"),
+        F.count_if(F.col("prediction.error").isNull()).alias("n_readable"),
+        F.count_if(F.col("prediction.desc") == F.col("label")).alias("n_correct"),
+    ).withColumn("accuracy", F.when(F.col("n_readable") > 0, F.col("n_correct") / F.col("n_readable")))

@@ -182,3 +182,8 @@ def start_image_classifier(messages: DataFrame, files: DataFrame, model_loader,
         results.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
 
     return start_batches(messages, paths, handle, trigger=trigger)
+
+
+def image_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder label: how often the classifier, fitted without them, names held-out images correctly."""
+    return ops.label_accuracy(ops.catalog(_files(spark, root), keep_content=True))

@@ -136,3 +136,17 @@ def test_stream_cut_and_restart_equal_batch(spark, data_dir, tmp_path, emit):
         assert all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-9) for x, y in zip(a, b)), (a, b)
     late = read_output(spark, paths).where("kind = 'late'").count()
     assert late > 0  # the repeated rows of the table arrive as late rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_gap_report_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(q.bar_gap_report(spark, root), q.BAR_GAP_REPORT_SQL, root)
+
+
+def test_gap_report_across_chunks(spark):
+    rows = [("f_1.csv", n) for n in [1, 2, 5, 6, 7, 20, 21, 40]] + [("f_1.csv", 5), ("g.csv", 3), ("g.csv", 9)]
+    bars = spark.createDataFrame(rows, "file_path string, line_no long")
+    for span in (1, 4, 100):
+        got = sorted(tuple(r) for r in ops.position_gaps(bars, chunk_span=span).collect())
+        assert got == [("f_1.csv", 2, 5, 2), ("f_1.csv", 7, 20, 12), ("f_1.csv", 21, 40, 18), ("g.csv", 3, 9, 5)]

@@ -89,3 +89,22 @@ def test_stream_classify_matches_request_errors(spark, data_dir):
             assert "error" in got[key]
             if err == "missing":
                 assert got[key]["error"] == "missing"
+
+
+def test_label_accuracy_on_solid_colours(spark):
+    # Solid-colour test images, made up for the test: the folder names their colour.
+    colours = {"red": (250, 10, 10), "green": (10, 250, 10), "blue": (10, 10, 250)}
+    rows = [(f"/data/photos/{name}/{i}.ppm", _ppm(12 + i % 5, 9 + i % 3, rgb)) for i in range(60)
+            for name, rgb in [list(colours.items())[i % 3]]]
+    files = spark.createDataFrame(rows, "path string, content binary").selectExpr(
+        "path", "current_timestamp() as modificationTime", "length(content) as length", "content"
+    )
+    got = ops.label_accuracy(ops.catalog(files, keep_content=True)).collect()
+    held = {r.path for r in files.where(ops.held_out(files)).collect()}
+    assert sum(r.n_images for r in got) == len(held) > 0
+    assert all(r.accuracy == 1.0 for r in got)
+
+
+def test_label_accuracy_query(spark, data_dir):
+    rows = q.image_label_accuracy(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert rows and all(0.0 <= (r.accuracy or 0.0) <= 1.0 and r.n_correct <= r.n_readable <= r.n_images for r in rows)
