@@ -233,6 +233,10 @@ def stream_job(spark: SparkSession, args) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.split("\n")[0])
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument(
+        "--shuffle-partitions", default=None,
+        help="initial shuffle partitions; adaptive execution coalesces them (size for the largest shuffle)",
+    )
     sub = parser.add_subparsers(dest="job", required=True)
 
     def job(name, fn, help_text):
@@ -320,7 +324,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     existing = SparkSession.getActiveSession()
-    spark = existing or build_session(f"quarry-{args.job}", master=args.master)
+    conf = {"spark.sql.shuffle.partitions": args.shuffle_partitions} if args.shuffle_partitions else None
+    spark = existing or build_session(f"quarry-{args.job}", master=args.master, conf=conf)
     try:
         args.fn(spark, args)
     finally:

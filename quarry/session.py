@@ -14,11 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic stays on (the expressions use
-# try_* functions where input may be dirty), AQE re-plans shuffles at run time.
+# try_* functions where input may be dirty), AQE re-plans shuffles at run time,
+# coalescing small shuffle partitions towards the advisory size and splitting
+# skewed ones, and Arrow batches to Python workers are bounded in bytes as
+# well as rows, so a batch of whole images cannot exhaust a worker.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
