@@ -28,10 +28,11 @@ def minute_of_day(text) -> Column:
     digits are rejected rather than guessed.
     """
     trimmed = F.trim(_col(text))
-    hour = F.regexp_extract(trimmed, CLOCK_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(trimmed, CLOCK_PATTERN, 2).try_cast("int")
-    valid = trimmed.rlike(CLOCK_PATTERN) & (hour <= 23) & (minute <= 59)
-    return F.when(valid, hour * 60 + minute).cast("int")
+    # Once the pattern matches, the text is exactly "<digits>:<digits>".
+    parts = F.split(trimmed, ":")
+    hour = F.get(parts, 0).try_cast("int")
+    minute = F.get(parts, 1).try_cast("int")
+    return F.when(trimmed.rlike(CLOCK_PATTERN), F.when((hour <= 23) & (minute <= 59), hour * 60 + minute)).cast("int")
 
 
 def time_band(minute: Column) -> Column:

@@ -27,9 +27,13 @@ def label_bands(clicks: DataFrame, time_col: str = "time_text") -> DataFrame:
 
 
 def count_by_band(clicks: DataFrame, time_col: str = "time_text", sort: bool = True) -> DataFrame:
-    """Rows per band that has any, ordered by the band label as text."""
+    """Rows per band that has any, ordered by the band label as text.
+
+    The grouped result has at most four rows, so it is sorted inside a single
+    partition, which orders it totally without a range-partitioning pass.
+    """
     counted = clicks.groupBy(time_band(minute_of_day(time_col)).alias("time_interval")).count()
-    return counted.orderBy("time_interval") if sort else counted
+    return counted.coalesce(1).sortWithinPartitions("time_interval") if sort else counted
 
 
 def count_by_day_and_band(clicks: DataFrame, day_col: str = "day_text", time_col: str = "time_text") -> DataFrame:

@@ -106,17 +106,19 @@ def pooled_features(tensor: np.ndarray, grid: int = 8) -> np.ndarray:
 # ---- table operators -------------------------------------------------------
 
 
-def spread(images: DataFrame) -> DataFrame:
+def spread(images: DataFrame, key: str = "path") -> DataFrame:
     """Spread rows over every core before per-image Python work when the input has fewer partitions.
 
     Large inputs already arrive in many splits and pass through unchanged; a
     few big files (whole-file tables are split only by row group) are
-    redistributed so decoding and inference do not run in one task.
+    redistributed so decoding and inference do not run in one task.  Rows are
+    hashed on ``key`` (when present), which keeps a retried task's rows the
+    same without sorting the image bytes first.
     """
     cores = images.sparkSession.sparkContext.defaultParallelism
-    if images.rdd.getNumPartitions() < cores:
-        return images.repartition(cores)
-    return images
+    if images.rdd.getNumPartitions() >= cores:
+        return images
+    return images.repartition(cores, key) if key in images.columns else images.repartition(cores)
 
 
 def catalog(files: DataFrame, root: str = PHOTO_ROOT, keep_content: bool = False) -> DataFrame:
