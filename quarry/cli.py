@@ -64,6 +64,13 @@ def line_counts(spark: SparkSession, args) -> None:
     _write(counts, args.output, args.format, args.mode)
 
 
+def text_lines(spark: SparkSession, args) -> None:
+    from quarry.sources.series_csv import read_text_lines
+
+    _guard([args.input], args.output)
+    _write(read_text_lines(spark, args.input, glob=args.glob), args.output, args.format, args.mode)
+
+
 PROFILE_CSV_SCHEMA = "sno bigint, pid bigint, name string, description string, start_text string, end_text string"
 
 
@@ -258,6 +265,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--glob", default=None)
     p.add_argument("--format", default="csv")
 
+    p = job("text-lines", text_lines, "every line of every file under a prefix, numbered")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--glob", default=None)
+    p.add_argument("--format", default="parquet")
+
     p = job("scd2-merge", scd2_merge, "merge incoming rows into a versioned dimension CSV")
     p.add_argument("--current", required=True)
     p.add_argument("--incoming", required=True)

@@ -26,6 +26,30 @@ def decoded_file_path(col="_metadata.file_path"):
     return F.when(c.contains("%"), F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))).otherwise(c)
 
 
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add ``_pos``, the 1-based position of each row in its file, to rows read from files.
+
+    ``lines`` must carry ``_file``, ``_block`` (the split's start offset) and
+    ``_row`` (``monotonically_increasing_id()`` taken right at the scan, so it
+    rises with the file order inside a split).
+    """
+    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return lines.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
+        "_pos", F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
+    )
+
+
+def scan_columns():
+    """Columns taken at the scan that :func:`with_positions` needs."""
+    return [
+        decoded_file_path().alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    ]
+
+
 def read_series_csv(
     spark: SparkSession, root: str, columns: list[tuple[str, str]], glob: str = "*.csv"
 ) -> DataFrame:
@@ -40,19 +64,9 @@ def read_series_csv(
         .option("mode", "PERMISSIVE")
         .schema(", ".join(f"{f} string" for f in fields))
         .load(root)
-        .select(
-            *fields,
-            decoded_file_path().alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    positioned = lines.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
-        "_pos", F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
+        .select(*fields, *scan_columns())
     )
+    positioned = with_positions(lines)
     values = F.array(*[F.col(f) for f in fields])
     declared = sorted(name for name, _ in columns)
     headers = positioned.where(F.col("_pos") == 1).select(
@@ -74,3 +88,21 @@ def read_series_csv(
             for i, (name, spark_type) in enumerate(columns)
         ],
     )
+
+
+def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(path relative to ``root``, line_no from 1, line) for every line of every file below ``root``.
+
+    Lines end at LF, CR+LF or a lone CR; bytes that are not valid UTF-8 become
+    U+FFFD.  Files of any size are read in splits, in parallel.
+    """
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.load(root).select(F.col("value"), *scan_columns())
+    prefix = qualified(spark, root)
+    return with_positions(lines).select(
+        relative_path("_file", prefix).alias("path"),
+        F.col("_pos").cast("long").alias("line_no"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
+    )
