@@ -17,34 +17,35 @@ The result is exact for any gaps in the positions and any chunk size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_SPAN = 1 << 20
 
 
-def trailing_rows(
+def trailing_window(
     df: DataFrame,
     series: str,
     order: str,
     k: int,
-    fields: list[str],
-    out: str = "window",
+    columns: Callable[[WindowSpec], dict[str, Column]],
     chunk_span: int = DEFAULT_CHUNK_SPAN,
     distinct: bool = False,
     copies_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: the row and up to ``k - 1`` preceding rows of its series, oldest first.
+    """Add the columns ``columns(frame)`` computes over each row's trailing frame of ``k`` rows.
 
-    Each element is a struct of ``fields``.  ``order`` must be integral, since
-    chunks are ranges of it, and unique within a series; with ``distinct`` rows
-    repeating a (series, order) pair are reduced to one inside the same shuffle
-    that forms the windows (they must be copies of each other), and
+    ``frame`` is the row frame (the row and up to ``k - 1`` before it, in
+    ``order``) of the row's series.  ``order`` must be integral, since chunks
+    are ranges of it, and unique within a series; with ``distinct`` rows
+    repeating a (series, order) pair are reduced to one inside the same
+    shuffle that forms the windows (they must be copies of each other), and
     ``copies_col`` (if given) receives how many rows each pair had.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    item = F.struct(*[F.col(f) for f in fields])
     staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)))
     if distinct:
         # The chunk is a function of the position, so de-duplicating on
@@ -59,20 +60,43 @@ def trailing_rows(
         )
         if copies_col is None:
             staged = staged.drop("_copies")
-    staged = staged.withColumn("_item", item)
     in_chunk = Window.partitionBy(series, "_chunk").orderBy(order)
-    staged = (
-        staged.withColumn("_pos", F.row_number().over(in_chunk))
-        .withColumn("_cnt", F.count(F.lit(1)).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn(out, F.collect_list("_item").over(in_chunk.rowsBetween(-(k - 1), 0)))
+    computed = columns(in_chunk.rowsBetween(-(k - 1), 0))
+    staged = staged.withColumn("_pos", F.row_number().over(in_chunk)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
+    windowed = staged.withColumns(computed)
     if k == 1:
-        return staged.drop("_chunk", "_item", "_pos", "_cnt")
-    interior = staged.where(F.col("_pos") >= k)
-    edges = staged.where((F.col("_pos") < k) | (F.col("_pos") > F.col("_cnt") - (k - 1))).drop(out)
+        return windowed.drop("_chunk", "_pos", "_cnt")
+    interior = windowed.where(F.col("_pos") >= k)
+    edges = staged.where((F.col("_pos") < k) | (F.col("_pos") > F.col("_cnt") - (k - 1)))
     across = Window.partitionBy(series).orderBy(order).rowsBetween(-(k - 1), 0)
-    heads = edges.withColumn(out, F.collect_list("_item").over(across)).where(F.col("_pos") < k)
-    return interior.unionByName(heads).drop("_chunk", "_item", "_pos", "_cnt")
+    heads = edges.withColumns(columns(across)).where(F.col("_pos") < k)
+    return interior.unionByName(heads).drop("_chunk", "_pos", "_cnt")
+
+
+def trailing_rows(
+    df: DataFrame,
+    series: str,
+    order: str,
+    k: int,
+    fields: list[str],
+    out: str = "window",
+    chunk_span: int = DEFAULT_CHUNK_SPAN,
+    distinct: bool = False,
+    copies_col: str | None = None,
+) -> DataFrame:
+    """Add ``out``: the row and up to ``k - 1`` preceding rows of its series, oldest first.
+
+    Each element is a struct of ``fields``; see :func:`trailing_window`.
+    """
+    item = F.struct(*[F.col(f) for f in fields])
+    with_item = df.withColumn("_item", item)
+    windowed = trailing_window(
+        with_item, series, order, k, lambda frame: {out: F.collect_list("_item").over(frame)},
+        chunk_span=chunk_span, distinct=distinct, copies_col=copies_col,
+    )
+    return windowed.drop("_item")
 
 
 def previous_value(window_col: str, field: str) -> Column:

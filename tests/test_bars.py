@@ -34,6 +34,8 @@ def test_chunked_windows_equal_whole_series(spark, data_dir, span):
     want = sorted(map(tuple, ops.window_anomalies(bars).collect()), key=repr)
     got = sorted(map(tuple, ops.window_anomalies(bars, chunk_span=span).collect()), key=repr)
     assert got == want
+    stats = sorted(map(tuple, ops.flag_latest(bars, chunk_span=span).collect()), key=repr)
+    assert stats == sorted(map(tuple, ops.flag_latest(bars).collect()), key=repr)
     problems = sorted(map(tuple, ops.bar_problems(bars, chunk_span=span).select("file_path", "line_no", "reasons").collect()))
     assert problems == sorted(map(tuple, ops.bar_problems(bars).select("file_path", "line_no", "reasons").collect()))
 
