@@ -157,11 +157,15 @@ def size_by_label(files: DataFrame, root: str = PHOTO_ROOT) -> DataFrame:
 def request_errors(messages: DataFrame, files: DataFrame) -> DataFrame:
     """For each path message: NULL error when the image can be classified, else 'missing' or 'undecodable'.
 
-    The readability flag is computed next to the stored bytes, so only
-    (path, flag) pairs take part in the join, never the image contents.
+    Only the requested objects are read from the store (their paths filter
+    its scan), and the readability flag is computed next to the stored
+    bytes, so only (path, flag) pairs take part in the join.
     """
+    from quarry.operators.files import restrict_to_keys
+
     requests = messages.select("partition", "offset", F.col("value").cast("string").alias("path"))
-    stored = files.select(F.col("path").alias("_path"), is_readable("content").alias("_readable"))
+    wanted = restrict_to_keys(files.select("path", "content"), requests)
+    stored = wanted.select(F.col("path").alias("_path"), is_readable("content").alias("_readable"))
     joined = requests.join(stored, requests["path"] == stored["_path"], "left")
     return joined.select(
         "partition", "offset", "path",
