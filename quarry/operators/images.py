@@ -6,7 +6,7 @@ loads the model once per task and runs it on slices of ``batch_size`` images,
 so decoding, preprocessing and scoring happen in one pass without ever
 materialising the 224x224x3 tensors between stages.
 
-Model contract: a *model loader* is a picklable callable returning
+Model interface: a *model loader* is a picklable callable returning
 ``(predict, labels)``, where ``predict`` maps a float32 array of shape
 (N, 3, 224, 224) to scores of shape (N, len(labels)).  Any network can be
 plugged in this way; :func:`fit_centroid_model` builds one from labelled

@@ -34,6 +34,7 @@ def test_job_refuses_to_overwrite_its_input(spark, tmp_path):
 
 
 def test_scd2_merge_job_writes_iso_dates_and_empty_nulls(spark, tmp_path):
+    # A dimension export made up for the test, open versions marked as spreadsheets write them.
     (tmp_path / "dim.csv").write_text(
         "Sno,PID,Name,Description,Start,End\n1,10,Ann,degree,01-02-2020,null \n2,20,Bob,diploma,05-06-2021,null \n"
     )
@@ -48,6 +49,7 @@ def test_scd2_merge_job_writes_iso_dates_and_empty_nulls(spark, tmp_path):
 
 
 def test_record_batches_job_publishes_messages(spark, tmp_path):
+    # User rows made up for the test.
     lines = ["id,name,age,city"] + [f"{i},User_{i},{20 + i},Town" for i in range(25)]
     (tmp_path / "users.csv").write_text("\n".join(lines) + "\n")
     main(["record-batches", "--input", str(tmp_path / "users.csv"), "--topic-location", str(tmp_path / "topic")])

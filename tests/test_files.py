@@ -28,6 +28,7 @@ def test_matches_sql(spark, data_dir, scale, query, sql):
     assert_same(query(spark, root), sql, root)
 
 
+# File contents made up for the test: line-end mixtures and a deliberately invalid UTF-8 byte.
 EDGE = [
     (b"", 0, 1, []),
     (b"a\nb", 2, 2, ["a", "b"]),
