@@ -108,3 +108,16 @@ def test_label_accuracy_on_solid_colours(spark):
 def test_label_accuracy_query(spark, data_dir):
     rows = q.image_label_accuracy(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert rows and all(0.0 <= (r.accuracy or 0.0) <= 1.0 and r.n_correct <= r.n_readable <= r.n_images for r in rows)
+
+
+def test_stream_predictions_equal_batch_predictions(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    batch = {r.path: json.loads(r.prediction) for r in q.image_classify_or_error(spark, root).collect()}
+    streamed = q.stream_image_classify(spark, root).collect()
+    checked = 0
+    for r in streamed:
+        got = json.loads(r.prediction)
+        if r.path in batch and "error" not in got:
+            assert got == batch[r.path]
+            checked += 1
+    assert checked > 0
