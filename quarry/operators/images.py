@@ -221,7 +221,7 @@ class CentroidModel:
 
         def predict(batch: np.ndarray) -> np.ndarray:
             feats = np.stack([pooled_features(t) for t in batch])
-            return -((feats[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
+            return 0.0 - ((feats[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
 
         return predict, self.labels
 

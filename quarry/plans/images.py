@@ -139,14 +139,20 @@ def image_classify_or_error(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_first_predictions(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Five classified images, folder label beside the predicted class, for a visual check."""
-    return (
-        image_batch_classify(spark, root)
-        .where(F.col("error").isNull())
-        .orderBy("path")
-        .limit(n)
-        .select("path", "label", "class", "desc", "score")
-    )
+    """Five classified images, folder label beside the predicted class, for a visual check.
+
+    The first readable images by path are chosen before classifying, so only
+    those few go through the model.
+    """
+    from quarry.functions.images import is_readable
+
+    images = ops.catalog(_files(spark, root), keep_content=True)
+    chosen = images.where(is_readable("content")).orderBy("path").limit(n)
+    scored = ops.classify(chosen, image_model(spark, root))
+    return scored.select(
+        "path", "label", F.col("prediction.class").alias("class"), F.col("prediction.desc").alias("desc"),
+        F.col("prediction.score").alias("score"),
+    ).orderBy("path")
 
 
 def classify_requests(messages: DataFrame, files: DataFrame, model_loader) -> DataFrame:
