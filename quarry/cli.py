@@ -227,6 +227,33 @@ def stream_job(spark: SparkSession, args) -> None:
         else:
             counts = msg_ops.alert_counts_by_company(msg_ops.decode_alerts(messages))
             query = start_snapshots(counts, paths, trigger=trigger, interval=interval)
+    elif args.kind == "click-histogram":
+        from quarry.streaming.clicks import running_band_counts
+
+        clicks = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
+        query = start_snapshots(running_band_counts(clicks), paths, trigger=trigger, interval=interval)
+    elif args.kind == "user-records":
+        messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
+                             max_per_trigger=args.max_per_trigger)
+        query = start_append(msg_ops.user_records(messages), paths, trigger=trigger, interval=interval)
+    elif args.kind == "file-arrivals":
+        from quarry.streaming.files import start_arrival_notices
+
+        events = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
+        query = start_arrival_notices(events, paths, args.topic, transport=args.transport,
+                                      topic_location=args.topic_location, bootstrap_servers=args.bootstrap_servers,
+                                      trigger=trigger, interval=interval)
+    elif args.kind == "image-classify":
+        from quarry.operators.images import catalog, fit_centroid_model
+        from quarry.plans.images import start_image_classifier
+
+        store = spark.read.parquet(args.store)
+        model = fit_centroid_model(catalog(store, keep_content=True))
+        messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
+                             max_per_trigger=args.max_per_trigger)
+        query = start_image_classifier(messages, store, model, paths, trigger=trigger)
     elif args.kind in ("window-anomalies", "latest-anomalies"):
         bars = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
         emit = "window" if args.kind == "window-anomalies" else "latest"
@@ -320,10 +347,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--bootstrap-servers", default=None)
 
     p = job("stream", stream_job, "run a streaming consumer")
-    p.add_argument("kind", choices=["line-counts", "upload-segments", "message-count", "record-count",
-                                    "decode-alerts", "alert-counts", "window-anomalies", "latest-anomalies"])
+    p.add_argument("kind", choices=["click-histogram", "line-counts", "upload-segments", "file-arrivals",
+                                    "message-count", "record-count", "user-records", "decode-alerts", "alert-counts",
+                                    "window-anomalies", "latest-anomalies", "image-classify"])
     p.add_argument("--input", required=True, help="notification / topic / bar folder")
-    p.add_argument("--store", default=None, help="stored-files table for the line counters")
+    p.add_argument("--store", default=None, help="stored-files table for the line counters and the image classifier")
+    p.add_argument("--topic-location", default=None, help="folder of the file transport for published messages")
     p.add_argument("--output", required=True)
     p.add_argument("--topic", default="user-batches")
     p.add_argument("--transport", choices=["files", "kafka"], default="files")
