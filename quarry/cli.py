@@ -197,7 +197,6 @@ def announce_objects(spark: SparkSession, args) -> None:
 def stream_job(spark: SparkSession, args) -> None:
     """Streaming consumers; each keeps ``<output>/_checkpoints`` and resumes from it."""
     from quarry.functions.lines import lf_segment_count, text_line_count
-    from quarry.operators import files as file_ops
     from quarry.operators import messages as msg_ops
     from quarry.sources.topics import subscribe
     from quarry.streaming.bars import stream_anomalies
@@ -210,9 +209,17 @@ def stream_job(spark: SparkSession, args) -> None:
         events = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
         if args.kind == "upload-segments":
             events = events.where(F.col("event_type") == "object.finalized")
-        store = spark.read.parquet(args.store)
         counter, column = (text_line_count, "n_lines") if args.kind == "line-counts" else (lf_segment_count, "n_segments")
-        query = start_append(file_ops.count_for_events(events, store, counter, column), paths, trigger=trigger, interval=interval)
+        if args.store_folder:
+            from quarry.streaming.files import start_event_counts_from_folder
+
+            query = start_event_counts_from_folder(events, args.store_folder, counter, column, paths,
+                                                   trigger=trigger, interval=interval, mount=args.mount)
+        else:
+            from quarry.streaming.files import start_event_counts
+
+            query = start_event_counts(events, spark.read.parquet(args.store), counter, column, paths,
+                                       trigger=trigger, interval=interval, mount=args.mount)
     elif args.kind in ("message-count", "record-count", "decode-alerts", "alert-counts"):
         topic = args.topic
         messages = subscribe(spark, topic, transport=args.transport, location=args.input,
@@ -353,6 +360,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--input", required=True, help="notification / topic / bar folder")
     p.add_argument("--store", default=None, help="stored-files table for the line counters and the image classifier")
     p.add_argument("--topic-location", default=None, help="folder of the file transport for published messages")
+    p.add_argument("--store-folder", default=None, help="read notified objects from this folder instead of a table")
+    p.add_argument("--mount", default="/data", help="path prefix of stored objects in notifications")
     p.add_argument("--output", required=True)
     p.add_argument("--topic", default="user-batches")
     p.add_argument("--transport", choices=["files", "kafka"], default="files")

@@ -183,3 +183,38 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None, include_
         fanned = fanned.repartition(min(len(folders), spark.sparkContext.defaultParallelism))
         listed = listed.unionByName(fanned.mapInPandas(list_folders, LISTING_SCHEMA))
     return listed
+
+
+def fetch_objects(requests: DataFrame, mount: str, folder: str, path_col: str = "path") -> DataFrame:
+    """Add ``content`` (the object's bytes) and ``error`` (``missing``) for the object each row names.
+
+    Paths under ``mount`` are read from the same relative place under
+    ``folder`` (any file system pyarrow can open), by the executors, one Arrow
+    batch at a time; nothing passes through the driver.  A path outside the
+    mount or naming no object gives NULL content and ``missing``.
+    """
+    import pandas as pd
+
+    mount = mount.rstrip("/") + "/"
+    schema = requests.schema.simpleString()[len("struct<"):-1] + ",content:binary,error:string"
+
+    def read(batches):
+        fs, base = _arrow_fs(folder)
+        base = base.rstrip("/") + "/"
+        for batch in batches:
+            contents, errors = [], []
+            for path in batch[path_col]:
+                if path is None or not path.startswith(mount):
+                    contents.append(None)
+                    errors.append("missing")
+                    continue
+                try:
+                    with fs.open_input_stream(base + path[len(mount):]) as handle:
+                        contents.append(handle.read())
+                    errors.append(None)
+                except (FileNotFoundError, IsADirectoryError, OSError):
+                    contents.append(None)
+                    errors.append("missing")
+            yield batch.assign(content=pd.Series(contents, dtype=object), error=pd.Series(errors, dtype=object))
+
+    return requests.mapInPandas(read, schema)

@@ -38,6 +38,32 @@ def start_event_counts(
     return start_batches(events, paths, handle, trigger=trigger, interval=interval)
 
 
+def start_event_counts_from_folder(
+    events: DataFrame,
+    folder: str,
+    counter,
+    out_col: str,
+    paths: StreamPaths,
+    trigger: str | None = "availableNow",
+    interval: str | None = None,
+    mount: str = "/data",
+):
+    """As :func:`start_event_counts`, reading each named object from ``folder`` on the executors."""
+    from pyspark.sql import functions as F
+
+    from quarry.sources.files import fetch_objects
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        named = event_paths(batch, mount).select("event_id", "path")
+        fetched = fetch_objects(named, mount, folder)
+        counted = fetched.select(
+            "event_id", "path", F.when(F.col("error").isNull(), counter("content")).alias(out_col), "error"
+        )
+        counted.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+
+    return start_batches(events, paths, handle, trigger=trigger, interval=interval)
+
+
 def start_arrival_notices(
     events: DataFrame,
     paths: StreamPaths,

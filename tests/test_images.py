@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators import images as ops
 from quarry.plans import images as q
-from quarry.sources.tables import read_table
 from tests.compare import assert_same
 
 CASES = [
