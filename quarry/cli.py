@@ -255,8 +255,14 @@ def stream_job(spark: SparkSession, args) -> None:
         from quarry.operators.images import catalog, fit_centroid_model
         from quarry.plans.images import start_image_classifier
 
+        from quarry.operators.images import OnnxModel
+
         store = spark.read.parquet(args.store)
-        model = fit_centroid_model(catalog(store, keep_content=True))
+        if args.onnx_model:
+            labels = [line.rstrip("\n") for line in spark.read.text(args.labels).collect()]
+            model = OnnxModel(args.onnx_model, labels)
+        else:
+            model = fit_centroid_model(catalog(store, keep_content=True))
         messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
                              bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
                              max_per_trigger=args.max_per_trigger)
@@ -362,6 +368,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--topic-location", default=None, help="folder of the file transport for published messages")
     p.add_argument("--store-folder", default=None, help="read notified objects from this folder instead of a table")
     p.add_argument("--mount", default="/data", help="path prefix of stored objects in notifications")
+    p.add_argument("--onnx-model", default=None, help="ONNX image network for image-classify")
+    p.add_argument("--labels", default=None, help="text file with one class label per line, in score order")
     p.add_argument("--output", required=True)
     p.add_argument("--topic", default="user-batches")
     p.add_argument("--transport", choices=["files", "kafka"], default="files")

@@ -58,6 +58,25 @@ def decode_pnm(data: bytes) -> np.ndarray:
     return np.repeat(image, 3, axis=2) if channels == 1 else image
 
 
+def decode_image(data: bytes) -> np.ndarray:
+    """Pixels of a binary PPM / PGM image, or of any format Pillow reads when it is installed."""
+    try:
+        return decode_pnm(data)
+    except ValueError:
+        pass
+    try:
+        from PIL import Image
+    except ImportError as exc:
+        raise ValueError("not a binary PPM or PGM image (install Pillow for other formats)") from exc
+    import io
+
+    try:
+        with Image.open(io.BytesIO(data)) as img:
+            return np.asarray(img.convert("RGB"))
+    except Exception as exc:
+        raise ValueError(f"undecodable image: {exc}") from exc
+
+
 def _resize_axis(image: np.ndarray, size: int, axis: int) -> np.ndarray:
     n = image.shape[axis]
     if n == size:
@@ -184,7 +203,7 @@ def model_inputs(images: DataFrame, content_col: str = "content") -> DataFrame:
             out = []
             for data in contents:
                 try:
-                    out.append(to_model_input(decode_pnm(bytes(data))).reshape(-1))
+                    out.append(to_model_input(decode_image(bytes(data))).reshape(-1))
                 except (ValueError, TypeError):
                     out.append(None)
             yield pd.Series(out, dtype=object)
@@ -201,7 +220,7 @@ def image_features(images: DataFrame, content_col: str = "content") -> DataFrame
             out = []
             for data in contents:
                 try:
-                    out.append(pooled_features(to_model_input(decode_pnm(bytes(data)))))
+                    out.append(pooled_features(to_model_input(decode_image(bytes(data)))))
                 except (ValueError, TypeError):
                     out.append(None)
             yield pd.Series(out, dtype=object)
@@ -226,6 +245,36 @@ class CentroidModel:
         return predict, self.labels
 
 
+class OnnxModel:
+    """Model loader for a network stored as an ONNX file, e.g. an exported ImageNet classifier.
+
+    The file is read on each executor (any file system pyarrow opens) and an
+    ONNX Runtime session is created once per task.  The network takes the
+    (N, 3, 224, 224) float32 batch as its first input and returns one score
+    per label as its first output.
+    """
+
+    def __init__(self, path: str, labels: list[str]):
+        self.path = path
+        self.labels = list(labels)
+
+    def __call__(self) -> tuple[Callable[[np.ndarray], np.ndarray], list[str]]:
+        import onnxruntime
+
+        from quarry.sources.files import _arrow_fs
+
+        fs, local = _arrow_fs(self.path)
+        with fs.open_input_stream(local) as handle:
+            model_bytes = handle.read()
+        session = onnxruntime.InferenceSession(model_bytes, providers=["CPUExecutionProvider"])
+        input_name = session.get_inputs()[0].name
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            return session.run(None, {input_name: batch.astype(np.float32)})[0]
+
+        return predict, self.labels
+
+
 def fit_centroid_model(images: DataFrame, label_col: str = "label", max_labels: int = 10000) -> CentroidModel:
     """Mean pooled features per label, computed by a Spark aggregation.
 
@@ -269,7 +318,7 @@ def classify(
             tensors, slots = [], []
             for i, data in enumerate(contents):
                 try:
-                    tensors.append(to_model_input(decode_pnm(bytes(data) if data is not None else b"")))
+                    tensors.append(to_model_input(decode_image(bytes(data) if data is not None else b"")))
                     slots.append(i)
                     index.append(None), cls.append(None), desc.append(None), score.append(None), error.append(None)
                 except (ValueError, TypeError) as exc:

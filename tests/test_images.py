@@ -120,3 +120,19 @@ def test_stream_predictions_equal_batch_predictions(spark, data_dir):
             assert got == batch[r.path]
             checked += 1
     assert checked > 0
+
+
+def test_onnx_network_classifies(spark, tmp_path):
+    from tests.onnx_graph import channel_mean_model
+
+    (tmp_path / "net.onnx").write_bytes(channel_mean_model())
+    # Solid-colour test images, made up for the test.
+    rows = [("/data/photos/x/r.ppm", _ppm(30, 20, (240, 5, 5))), ("/data/photos/x/g.ppm", _ppm(20, 30, (5, 240, 5))),
+            ("/data/photos/x/b.ppm", _ppm(25, 25, (5, 5, 240))), ("/data/photos/x/bad.ppm", b"P6 4 4 255\n")]
+    images = spark.createDataFrame(rows, "path string, content binary")
+    model = ops.OnnxModel(str(tmp_path / "net.onnx"), ["red", "green", "blue"])
+    got = {r.path: (r.prediction.desc, r.prediction.error) for r in ops.classify(images, model, batch_size=2).collect()}
+    assert got["/data/photos/x/r.ppm"] == ("red", None)
+    assert got["/data/photos/x/g.ppm"] == ("green", None)
+    assert got["/data/photos/x/b.ppm"] == ("blue", None)
+    assert got["/data/photos/x/bad.ppm"][1] is not None
