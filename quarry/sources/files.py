@@ -1,8 +1,9 @@
 """Whole-file and line scans over folder trees on any Hadoop file system.
 
 Spark's file sources skip names starting with ``_`` or ``.`` (they mark hidden
-and metadata files), so those never appear in a scan.  Zero-byte files are
-listed by ``binaryFile``.
+and metadata files), and ``binaryFile`` also skips zero-byte files;
+:func:`list_files` lists every file, zero-byte ones included, and can include
+hidden names too.
 """
 
 from __future__ import annotations
@@ -46,9 +47,16 @@ def binary_scan(
     return files
 
 
-def file_listing(spark: SparkSession, root: str, relative: bool = False) -> DataFrame:
-    """One row per object under ``root`` with no name filter: path, length, modificationTime."""
-    return binary_scan(spark, root, relative=relative, with_content=False).select("path", "length", "modificationTime")
+def file_listing(spark: SparkSession, root: str, relative: bool = False, include_hidden: bool = True) -> DataFrame:
+    """One row per object under ``root`` with no name filter: path, length, modificationTime.
+
+    Zero-byte objects are included, and so are hidden names unless
+    ``include_hidden`` is False.  Paths are absolute (qualified) unless ``relative``.
+    """
+    listed = list_files(spark, root, include_hidden=include_hidden)
+    if not relative:
+        listed = listed.withColumn("path", F.concat(F.lit(qualified(spark, root)), F.col("path")))
+    return listed.select("path", "length", "modificationTime")
 
 
 def text_lines_per_file(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -101,3 +101,14 @@ def test_resolve_events_dedupes_and_flags_missing(spark):
     store = spark.createDataFrame([("/data/b/x.txt", 3, b"a\nb")], "path string, length bigint, content binary")
     got = sorted(tuple(r) for r in ops.resolve_events(events, store).collect())
     assert got == [("e1", "/data/b/x.txt", 3, None), ("e2", "/data/b/nope.txt", None, "missing")]
+
+
+def test_file_listing_keeps_every_object(spark, tmp_path):
+    from quarry.sources.files import file_listing, qualified
+
+    (tmp_path / "p" / "x").mkdir(parents=True)
+    (tmp_path / "p" / "x" / "a.jpg").write_bytes(b"1")
+    (tmp_path / "p" / "_notes_1.txt").write_bytes(b"")
+    got = sorted(r.path for r in file_listing(spark, str(tmp_path / "p")).collect())
+    base = qualified(spark, str(tmp_path / "p"))
+    assert got == [base + "/_notes_1.txt", base + "/x/a.jpg"]
