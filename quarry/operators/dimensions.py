@@ -63,6 +63,21 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, key: str = "pid", only_o
     return closed.unionByName(incoming.select(*VERSION_COLUMNS)).distinct()
 
 
+def merge_into_distinct(history: DataFrame, incoming: DataFrame, key: str = "pid", only_open: bool = True) -> DataFrame:
+    """:func:`scd2_merge` for a ``history`` that has no repeated rows, touching only the incoming keys.
+
+    Rows of keys the load does not mention pass through unchanged (an
+    anti-join against the load's keys, which adaptive execution broadcasts
+    when the load is small); only the touched keys are merged and
+    de-duplicated, so a small load does not re-shuffle the whole history.
+    """
+    loaded = incoming.select(*VERSION_COLUMNS)
+    keys = loaded.select(key).distinct()
+    untouched = history.join(keys, key, "left_anti")
+    touched = history.join(keys, key, "left_semi")
+    return untouched.select(*VERSION_COLUMNS).unionByName(scd2_merge(touched, loaded, key=key, only_open=only_open))
+
+
 def current_versions(history: DataFrame, key: str = "pid") -> DataFrame:
     """The open version of each key: latest start (NULL lowest), ties to the larger sno.
 

@@ -135,15 +135,17 @@ def merge_in_loads(
     The history after each load is written to ``state_dir``; a run that stops
     resumes after the last finished load, and a finished load is never applied
     twice.  Writing each step also cuts the lineage, so the plan of the last
-    load does not carry all earlier ones.  Only the load numbers come to the
-    driver.
+    load does not carry all earlier ones.  After the first load the history
+    has no repeated rows, so later loads merge only the people they touch.
+    Only the load numbers come to the driver.
     """
     numbers = sorted(r[0] for r in updates.select("batch_no").distinct().collect())
-    for number in numbers:
+    for i, number in enumerate(numbers):
         folder = f"{state_dir.rstrip('/')}/after-load-{number:09d}"
         if not _finished(spark, folder):
             load = updates.where(F.col("batch_no") == number).select(*dims.VERSION_COLUMNS)
-            dims.scd2_merge(current, load, key=key, only_open=True).write.mode("overwrite").parquet(folder)
+            merge = dims.scd2_merge if i == 0 else dims.merge_into_distinct
+            merge(current, load, key=key, only_open=True).write.mode("overwrite").parquet(folder)
         current = spark.read.parquet(folder)
     return current
 

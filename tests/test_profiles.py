@@ -95,3 +95,15 @@ def test_merge_loads_resumes_without_reapplying(spark, data_dir, tmp_path):
     first = sorted(map(tuple, q.merge_in_loads(spark, current, updates, state).collect()), key=repr)
     again = sorted(map(tuple, q.merge_in_loads(spark, current, updates, state).collect()), key=repr)
     assert first == again
+
+
+@pytest.mark.parametrize("only_open", [True, False])
+def test_merge_into_distinct_equals_full_merge(spark, data_dir, only_open):
+    from quarry.sources.tables import read_table
+
+    root = os.path.join(data_dir, "odd")
+    history = q.profile_history_load(spark, root).distinct()
+    load = read_table(spark, root, "profile_updates").where("batch_no = 2")
+    want = sorted((tuple(r) for r in dims.scd2_merge(history, load, only_open=only_open).collect()), key=repr)
+    got = sorted((tuple(r) for r in dims.merge_into_distinct(history, load, only_open=only_open).collect()), key=repr)
+    assert got == want
