@@ -112,3 +112,37 @@ def split_clicks(clicks: DataFrame, **cols) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.where(F.size("reasons") > 0)
     return clean, quarantined
+
+
+def sessions_by_band(
+    clicks: DataFrame,
+    idle_minutes: int = 30,
+    user_col: str = "user_id",
+    day_col: str = "day_text",
+    time_col: str = "time_text",
+) -> DataFrame:
+    """Sessions per six-hour band of their first click, and the users holding them.
+
+    A user's clicks of one day form sessions: a click more than
+    ``idle_minutes`` after the previous one starts a new session.  Rows
+    without a user, a valid day or a valid time are left out.  Each user-day
+    is first reduced to its distinct click minutes (combined map-side, so a
+    user with a huge share of clicks costs at most 1,440 rows per day), and
+    sessions are cut on that bounded set.
+    """
+    day, month = day_month(day_col)
+    minutes = (
+        clicks.select(
+            F.col(user_col).alias("user_id"), day.alias("day_of_month"), month.alias("month"),
+            minute_of_day(time_col).alias("minute"),
+        )
+        .where(F.col("user_id").isNotNull() & F.col("day_of_month").isNotNull() & F.col("minute").isNotNull())
+        .distinct()
+    )
+    previous = F.lag("minute").over(Window.partitionBy("user_id", "day_of_month", "month").orderBy("minute"))
+    starts = minutes.withColumn("_prev", previous).where(
+        F.col("_prev").isNull() | (F.col("minute") - F.col("_prev") > idle_minutes)
+    )
+    return starts.groupBy(time_band(F.col("minute")).alias("time_interval")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users")
+    )

@@ -87,6 +87,18 @@ SELECT * FROM checked WHERE len(reasons) > 0
 """
 
 
+CLICK_SESSIONS_BY_BAND_SQL = f"""
+WITH {_BANDED_CLICKS_SQL}, {_DAYS_SQL},
+m AS (SELECT DISTINCT user_id, day_of_month, month, minute_of_day AS minute FROM days
+      WHERE user_id IS NOT NULL AND day_of_month IS NOT NULL AND minute_of_day IS NOT NULL),
+s AS (SELECT *, lag(minute) OVER (PARTITION BY user_id, day_of_month, month ORDER BY minute) AS prev FROM m)
+SELECT CASE WHEN minute < 360 THEN '0-6' WHEN minute <= 720 THEN '6-12'
+            WHEN minute < 1080 THEN '12-18' ELSE '18-24' END AS time_interval,
+       count(*) AS sessions, count(DISTINCT user_id) AS users
+FROM s WHERE prev IS NULL OR minute - prev > 30 GROUP BY 1
+"""
+
+
 def clicks_by_time_band(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per six-hour band of the day, sorted by band label."""
     return ops.count_by_band(read_table(spark, root, "click_log"))
@@ -130,3 +142,8 @@ def stream_click_histogram(spark: SparkSession, root: str) -> DataFrame:
     query = start_snapshots(running_band_counts(stream_table(spark, root, "click_log")), paths)
     drain(query)
     return read_output(spark, paths).select("time_interval", F.col("count").cast("long").alias("count"))
+
+
+def click_sessions_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions (clicks of a user's day split at 30 idle minutes) per band of their first click."""
+    return ops.sessions_by_band(read_table(spark, root, "click_log"))
