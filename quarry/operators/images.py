@@ -287,10 +287,10 @@ def fit_centroid_model(images: DataFrame, label_col: str = "label", max_labels:
         F.avg("v").alias("v")
     )
     centroids = per_label.groupBy(label_col).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("c"))
-    n_labels = centroids.count()
-    if n_labels > max_labels:
-        raise ValueError(f"{n_labels} labels exceed the model's limit of {max_labels}")
-    rows = sorted(centroids.collect(), key=lambda r: r[label_col])
+    # One pass: at most max_labels + 1 centroids ever reach the driver.
+    rows = sorted(centroids.limit(max_labels + 1).collect(), key=lambda r: r[label_col])
+    if len(rows) > max_labels:
+        raise ValueError(f"more than {max_labels} labels: too many for a centroid model")
     if not rows:
         raise ValueError("no readable labelled images to fit a model on")
     return CentroidModel([r[label_col] for r in rows], np.array([[p.v for p in r.c] for r in rows]))
