@@ -164,21 +164,19 @@ def digit_tuning(spark: SparkSession, args) -> None:
 
 
 def quarantine(spark: SparkSession, args) -> None:
-    """Split raw rows into a clean table and a quarantine table with reasons."""
+    """Split raw rows into a clean table and a quarantine table with reasons, in one pass."""
     from quarry.operators import bars, clicks, digits
-    from quarry.sources.files import write_split
+    from quarry.sources.files import write_checked
 
     _guard([args.input], args.output)
     rows = spark.read.parquet(args.input)
     if args.kind == "clicks":
-        clean, rejected = clicks.split_clicks(rows)
+        checked = rows.withColumn("reasons", clicks.click_problems(rows))
     elif args.kind == "bars":
-        clean, rejected = bars.split_bars(rows)
+        checked = bars.bar_problems(rows)
     else:
         checked = rows.withColumn("reasons", digits.row_problems(rows))
-        clean = checked.where(F.size("reasons") == 0).drop("reasons")
-        rejected = checked.where(F.size("reasons") > 0)
-    write_split(clean, rejected, f"{args.output}/clean", f"{args.output}/quarantine", args.mode)
+    write_checked(checked, args.output, mode=args.mode)
 
 
 def announce_objects(spark: SparkSession, args) -> None:

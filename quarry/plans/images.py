@@ -184,8 +184,11 @@ def start_image_classifier(messages: DataFrame, files: DataFrame, model_loader,
     """Streaming classifier over path messages; each micro-batch's results land in their own folder."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        results = classify_requests(batch, files, model_loader)
+        # The batch is read twice (its paths, then the join), so keep it.
+        kept = batch.persist()
+        results = classify_requests(kept, files, model_loader)
         results.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+        kept.unpersist()
 
     return start_batches(messages, paths, handle, trigger=trigger)
 

@@ -104,10 +104,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def write_split(clean: DataFrame, quarantined: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Write usable rows and rejected rows (with their reasons) to two tables."""
-    clean.write.mode(mode).parquet(clean_path)
-    quarantined.write.mode(mode).parquet(quarantine_path)
+def write_checked(checked: DataFrame, path: str, reasons: str = "reasons", mode: str = "errorifexists") -> None:
+    """Write checked rows as two tables in one pass: ``<path>/status=clean`` and ``<path>/status=quarantine``.
+
+    ``reasons`` is an array column, empty for usable rows; rejected rows keep
+    their reasons.  Partitioning the one write by status reads the input once,
+    however large it is.
+    """
+    status = F.when(F.size(reasons) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True, **options) -> DataFrame:

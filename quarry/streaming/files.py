@@ -30,10 +30,12 @@ def start_event_counts(
     """Start the streaming counter: one row (event_id, path, count, error) per notification."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        named = event_paths(batch, mount).select("event_id", "bucket", "name", "path")
+        # The batch is read twice (its paths, then the join), so keep it.
+        named = event_paths(batch, mount).select("event_id", "bucket", "name", "path").persist()
         stored = restrict_to_keys(store.select("path", "content"), named)
         counted = count_for_events(named.drop("path"), stored, counter, out_col, mount)
         counted.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+        named.unpersist()
 
     return start_batches(events, paths, handle, trigger=trigger, interval=interval)
 

@@ -61,8 +61,8 @@ def test_record_batches_job_publishes_messages(spark, tmp_path):
 def test_quarantine_job_splits_all_rows(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "odd", "click_log.parquet")
     main(["quarantine", "clicks", "--input", source, "--output", str(tmp_path / "out")])
-    clean = sum(pq.read_table(f).num_rows for f in glob.glob(str(tmp_path / "out" / "clean" / "*.parquet")))
-    rejected = sum(pq.read_table(f).num_rows for f in glob.glob(str(tmp_path / "out" / "quarantine" / "*.parquet")))
+    clean = sum(pq.read_table(f).num_rows for f in glob.glob(str(tmp_path / "out" / "status=clean" / "*.parquet")))
+    rejected = sum(pq.read_table(f).num_rows for f in glob.glob(str(tmp_path / "out" / "status=quarantine" / "*.parquet")))
     assert clean + rejected == pq.read_table(source).num_rows and rejected > 0
 
 
