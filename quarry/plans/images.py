@@ -23,9 +23,13 @@ PHOTO_PREFIX_DEFAULT = "/data/photos"
 
 # Content as text with its whitespace bytes restored (DuckDB renders other
 # non-printable bytes, and the backslash, as \xHH escapes).
-_WHITESPACE_BYTES = "CAST(content AS VARCHAR)"
-for _code in ("09", "0A", "0B", "0C", "0D"):
-    _WHITESPACE_BYTES = f"replace({_WHITESPACE_BYTES}, '\\x{_code}', chr({int(_code, 16)}))"
+def _restore_whitespace(text: str) -> str:
+    for code in ("09", "0A", "0B", "0C", "0D"):
+        text = f"replace({text}, '\\x{code}', chr({int(code, 16)}))"
+    return text
+
+
+_WHITESPACE_BYTES = _restore_whitespace("CAST(content AS VARCHAR)")
 
 # Header fields of binary PPM / PGM content, and the readability rule, in SQL.
 _HEADER_SQL = f"""

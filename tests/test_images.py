@@ -136,3 +136,16 @@ def test_onnx_network_classifies(spark, tmp_path):
     assert got["/data/photos/x/g.ppm"] == ("green", None)
     assert got["/data/photos/x/b.ppm"] == ("blue", None)
     assert got["/data/photos/x/bad.ppm"][1] is not None
+
+
+def test_read_photo_root(spark, tmp_path):
+    # Image files made up for the test.
+    (tmp_path / "aster").mkdir()
+    (tmp_path / "aster" / "a.ppm").write_bytes(_ppm(4, 3))
+    (tmp_path / "aster" / "B.PGM").write_bytes(b"P5 2 2 255\n" + bytes(4))
+    (tmp_path / "aster" / "note.txt").write_bytes(b"not an image")
+    (tmp_path / "loose.ppm").write_bytes(_ppm(2, 2))
+    files = q.read_photo_root(spark, str(tmp_path))
+    got = sorted((r.path, r.label, r.width, r.height) for r in ops.catalog(files).collect())
+    assert got == [("/data/photos/aster/B.PGM", "aster", 2, 2), ("/data/photos/aster/a.ppm", "aster", 4, 3),
+                   ("/data/photos/loose.ppm", "", 2, 2)]
