@@ -348,24 +348,26 @@ def error_json(message: str) -> str:
     return json.dumps({"error": message})
 
 
-def held_out(images: DataFrame, share: float = 0.2, seed: int = 7) -> F.Column:
-    """Whether an image belongs to the held-out share, by a hash of its path (stable across runs)."""
-    bucket = F.pmod(F.xxhash64(F.col("path"), F.lit(seed)), F.lit(1000))
-    return bucket < int(share * 1000)
+def fold_of_path(folds: int, seed: int = 7) -> F.Column:
+    """A fold 0..folds-1 from a hash of the image path (stable across runs)."""
+    return F.pmod(F.xxhash64(F.col("path"), F.lit(seed)), F.lit(folds)).cast("int")
 
 
-def label_accuracy(images: DataFrame, share: float = 0.2, seed: int = 7) -> DataFrame:
-    """Held-out accuracy of the centroid classifier per folder label.
+def label_accuracy(images: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
+    """Cross-validated accuracy of the centroid classifier per folder label.
 
-    Labelled images are split by a hash of their path; centroids are fitted on
-    the rest and the held-out images classified.  One row per label with
-    held-out images: label, n_images, n_readable, n_correct, accuracy (over
+    Labelled images are split into ``folds`` by a hash of their path; each
+    fold is classified by centroids fitted on the other folds, so every
+    labelled image is scored exactly once by a model that never saw it.  One
+    row per label: label, n_images, n_readable, n_correct, accuracy (over
     readable images).
     """
-    labelled = images.where(F.col("label") != "")
-    test = labelled.where(held_out(labelled, share, seed))
-    model = fit_centroid_model(labelled.where(~held_out(labelled, share, seed)))
-    scored = classify(test, model)
+    labelled = images.where(F.col("label") != "").withColumn("_fold", fold_of_path(folds, seed))
+    scored = None
+    for k in range(folds):
+        model = fit_centroid_model(labelled.where(F.col("_fold") != k))
+        part = classify(labelled.where(F.col("_fold") == k), model).select("label", "prediction")
+        scored = part if scored is None else scored.unionByName(part)
     return scored.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.count_if(F.col("prediction.error").isNull()).alias("n_readable"),

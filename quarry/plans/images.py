@@ -198,5 +198,5 @@ def start_image_classifier(messages: DataFrame, files: DataFrame, model_loader,
 
 
 def image_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Per folder label: how often the classifier, fitted without them, names held-out images correctly."""
+    """Per folder label: how often the classifier names images correctly when fitted without them (5 folds)."""
     return ops.label_accuracy(ops.catalog(_files(spark, root), keep_content=True))

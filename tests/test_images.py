@@ -99,8 +99,7 @@ def test_label_accuracy_on_solid_colours(spark):
         "path", "current_timestamp() as modificationTime", "length(content) as length", "content"
     )
     got = ops.label_accuracy(ops.catalog(files, keep_content=True)).collect()
-    held = {r.path for r in files.where(ops.held_out(files)).collect()}
-    assert sum(r.n_images for r in got) == len(held) > 0
+    assert sum(r.n_images for r in got) == 60
     assert all(r.accuracy == 1.0 for r in got)
 
 
