@@ -26,17 +26,29 @@ def decoded_file_path(col="_metadata.file_path"):
     return F.when(c.contains("%"), F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))).otherwise(c)
 
 
-def with_positions(lines: DataFrame) -> DataFrame:
+def split_table(lines: DataFrame, first=None) -> DataFrame:
+    """One row per (file, split): its row count, first row id, rows in earlier splits and,
+    when ``first`` is given, that expression's value on the split's first row.
+
+    Its size is bounded by the number of splits, not by the rows.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")]
+    if first is not None:
+        aggs.append(F.min_by(first, F.col("_row")).alias("_first"))
+    splits = lines.groupBy("_file", "_block").agg(*aggs)
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def with_positions(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Add ``_pos``, the 1-based position of each row in its file, to rows read from files.
 
     ``lines`` must carry ``_file``, ``_block`` (the split's start offset) and
     ``_row`` (``monotonically_increasing_id()`` taken right at the scan, so it
     rises with the file order inside a split).
     """
-    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return lines.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
+    splits = split_table(lines) if splits is None else splits
+    return lines.join(splits.select("_file", "_block", "_first_row", "_before"), ["_file", "_block"]).withColumn(
         "_pos", F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
     )
 
@@ -66,14 +78,18 @@ def read_series_csv(
         .load(root)
         .select(*fields, *scan_columns())
     )
-    positioned = with_positions(lines)
     values = F.array(*[F.col(f) for f in fields])
+    # The header is the first row of the split that starts the file, so it
+    # comes out of the same small per-split table as the row counts.
+    splits = split_table(lines, first=values)
+    positioned = with_positions(lines, splits)
+    header = F.transform(F.col("_first"), lambda v: F.trim(v))
     declared = sorted(name for name, _ in columns)
-    headers = positioned.where(F.col("_pos") == 1).select(
+    headers = splits.where(F.col("_block") == 0).select(
         "_file",
         F.when(
-            F.array_sort(F.transform(values, lambda v: F.trim(v))) == F.array(*[F.lit(n) for n in declared]),
-            F.array(*[F.array_position(F.transform(values, lambda v: F.trim(v)), name) for name, _ in columns]),
+            F.array_sort(header) == F.array(*[F.lit(n) for n in declared]),
+            F.array(*[F.array_position(header, name) for name, _ in columns]),
         )
         .otherwise(F.raise_error(F.concat(F.lit("CSV header does not match the declared columns: "), F.col("_file"))))
         .alias("_index"),
