@@ -163,6 +163,16 @@ def digit_tuning(spark: SparkSession, args) -> None:
     _write(first, f"{args.output}/first_errors", "csv", args.mode)
 
 
+def photo_catalog(spark: SparkSession, args) -> None:
+    """The labelled image table of a photo folder, content bytes kept beside each row."""
+    from quarry.operators.images import catalog
+    from quarry.plans.images import read_photo_root
+
+    _guard([args.input], args.output)
+    images = catalog(read_photo_root(spark, args.input, prefix=args.prefix), root=args.prefix, keep_content=True)
+    _write(images, args.output, "parquet", args.mode)
+
+
 def quarantine(spark: SparkSession, args) -> None:
     """Split raw rows into a clean table and a quarantine table with reasons, in one pass."""
     from quarry.operators import bars, clicks, digits
@@ -344,6 +354,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True)
     p.add_argument("--seed", type=int, default=42)
 
+    p = job("photo-catalog", photo_catalog, "labelled image table of a photo folder, with the bytes")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--prefix", default="/data/photos")
+
     p = job("quarantine", quarantine, "write clean and quarantined rows of a raw table")
     p.add_argument("kind", choices=["clicks", "bars", "digits"])
     p.add_argument("--input", required=True)

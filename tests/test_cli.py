@@ -78,3 +78,15 @@ def test_stream_job_resumes(spark, data_dir, tmp_path):
     main(args)
     result = spark.read.parquet(str(tmp_path / "out" / "result")).first()["count"]
     assert result == sum(1 for t in table.column("topic").to_pylist() if t == "user-batches")
+
+
+def test_photo_catalog_job(spark, tmp_path):
+    # Image files made up for the test.
+    (tmp_path / "photos" / "crocus").mkdir(parents=True)
+    (tmp_path / "photos" / "crocus" / "a.ppm").write_bytes(b"P6 2 1 255\n" + bytes(6))
+    (tmp_path / "photos" / "crocus" / "_notes_1.txt").write_bytes(b"notes")
+    main(["photo-catalog", "--input", str(tmp_path / "photos"), "--output", str(tmp_path / "out")])
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert [(r.path, r.label, r.width, r.height, len(r.content)) for r in rows] == [
+        ("/data/photos/crocus/a.ppm", "crocus", 2, 1, 17)
+    ]
