@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, secret_scan, url_filter
+from quarry.llm import byte_bpe, exact_dedup, licenses, mixing, near_dedup, passages, quality, secret_scan, url_filter, vector_search
 from quarry.llm.stored import stored
 from quarry.sources.tables import read_table
 
@@ -81,3 +81,19 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(coder.decode(F.col("tokens")), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of documents that grant a licence, by family."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
