@@ -8,7 +8,7 @@ chance, estimates their similarity; the full sets decide.
 
 Documents with equal sets are one node throughout.  In each bucket of a band, nodes
 are first compared with one of them only.  Then just those pairs are left that the
-links found so far do not connect.
+links found so far do not connect and that can be similar by what they share at all.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 8
 #: Chance that compression makes two different registers equal: same zeros, same bits behind.
 COLLISION = 0.4 / (1 << MANTISSA_BITS)
-#: Estimates from 200 registers lie within this of the truth but for one in millions.
-ESTIMATE_MARGIN = 0.16
+#: Estimates from 200 registers miss the truth by more with a chance of 0.00001.
+ESTIMATE_MARGIN = 0.13
 
 
 def sketch(hashes: np.ndarray) -> bytes:
@@ -76,8 +76,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(shingles(words, SHINGLE_WORDS)).tobytes() for _, words in hashed_words(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["node", "shingles"])
+        sets = [np.unique(shingles(words, SHINGLE_WORDS)).view(np.int64) for _, words in hashed_words(batch["text"])]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
 @F.arrow_udf(T.DoubleType())
@@ -91,7 +91,7 @@ def estimated_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left, right, strict=True):
-        x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+        x, y = (side.values.to_numpy().view(np.uint64) for side in (a, b))
         if len(x) > len(y):
             x, y = y, x
         shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
@@ -105,6 +105,24 @@ class _Links:
     def __init__(self, docs: DataFrame, nodes: DataFrame):
         self.docs, self.nodes, self.sets = docs.select("doc_id", "text"), nodes, None
 
+    def sets_of(self, nodes: DataFrame) -> DataFrame:
+        """``node, shingles`` of at least the given ``node``s."""
+        needed = nodes.select(F.col("node").alias("doc_id")).distinct()
+        if self.sets is not None:
+            needed = needed.join(self.sets.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
+        texts = self.docs.join(small_or_shuffled(stored(needed, "near-needed")), "doc_id", "left_semi")
+        sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>"), "near-sets")
+        self.sets = sets if self.sets is None else self.sets.union(sets)
+        return self.sets
+
+    def shared_sizes(self, nodes: DataFrame) -> DataFrame:
+        """``node, size, shared``: shingles of each node, and those that another of the nodes has too."""
+        sets = self.sets_of(nodes).join(nodes, "node", "left_semi")
+        one = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        alone = one.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+        sizes = sets.select("node", F.size("shingles").alias("size")).join(alone, "node", "left")
+        return sizes.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
     def _both(self, pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
@@ -113,13 +131,8 @@ class _Links:
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         near = estimated_similarity("sketch_a", "sketch_b") >= SIMILAR / 100 - ESTIMATE_MARGIN
         pairs = stored(self._both(pairs, self.nodes, "sketch").where(near).select("a", "b"), "near-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        if self.sets is not None:
-            needed = needed.join(self.sets.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
-        texts = self.docs.join(small_or_shuffled(stored(needed, "near-needed")), "doc_id", "left_semi")
-        sets = stored(texts.mapInArrow(_sets, "node long, shingles binary"), "near-sets")
-        self.sets = sets if self.sets is None else self.sets.union(sets)
-        return stored(self._both(pairs, self.sets, "shingles").where(_similar("shingles_a", "shingles_b")).select("a", "b"), "near-links")
+        sets = self.sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
+        return stored(self._both(pairs, sets, "shingles").where(_similar("shingles_a", "shingles_b")).select("a", "b"), "near-links")
 
 
 def _pairs(left, right) -> list:
@@ -154,8 +167,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = crowded.join(connected_components(found), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     rest = stored(grouped.join(mixed_keys, "key"), "near-rest")
-    other = rest.select("key", F.col("node").alias("node2"), F.col("component").alias("component2"))
-    apart = rest.join(other, "key").where("component < component2").select(*_pairs("node", "node2")).distinct()
+    # Edited copies of one text can fill a bucket and yet be too different from each other.
+    # What a document shares with no other bounds its similarity to all, so few pairs are left.
+    sizes = links.shared_sizes(stored(rest.select("node").distinct(), "near-rest-nodes"))
+    rest = stored(rest.join(sizes, "node"), "near-rest-sizes")
+    other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "shared")])
+    possible = (100 + SIMILAR) * F.least("shared", "shared2") >= SIMILAR * (F.col("size") + F.col("size2"))
+    apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2")).distinct()
     components = connected_components(found.union(links.confirmed(apart)))
     of_sets = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
