@@ -9,6 +9,7 @@ it when started again.  Run ``python -m quarry --help`` for the list.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from quarry.session import build_session
 
 
-def _same_place(a: str, b: str) -> bool:
-    return a.rstrip("/") == b.rstrip("/")
+def _place(path: str) -> str:
+    """A location in one spelling: local paths absolute, each ending in one slash."""
+    local = path.removeprefix("file://").removeprefix("file:")
+    return (local if "://" in local else os.path.abspath(local)).rstrip("/") + "/"
 
 
 def _guard(inputs: list[str], output: str) -> None:
     for path in inputs:
-        if _same_place(path, output) or output.rstrip("/").startswith(path.rstrip("/") + "/"):
-            raise SystemExit(f"refusing to write {output}: it is (inside) the input {path}")
+        if _place(output).startswith(_place(path)) or _place(path).startswith(_place(output)):
+            raise SystemExit(f"refusing to write {output}: it is, holds or lies inside the input {path}")
 
 
 def _column(df: DataFrame, name: str) -> str:
@@ -38,7 +41,8 @@ def _column(df: DataFrame, name: str) -> str:
 def _write(df: DataFrame, output: str, fmt: str, mode: str) -> None:
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("nullValue", "").option("emptyValue", "").csv(output)
+        writer = writer.option("header", True).option("nullValue", "").option("emptyValue", "")
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(output)
     else:
         writer.format(fmt).save(output)
 
@@ -53,15 +57,10 @@ def click_histogram(spark: SparkSession, args) -> None:
 
 
 def line_counts(spark: SparkSession, args) -> None:
-    from quarry.operators.files import lf_segment_counts
-    from quarry.sources.files import binary_scan, text_lines_per_file
+    from quarry.sources.files import stored_line_counts
 
     _guard([args.input], args.output)
-    if args.rule == "text":
-        counts = text_lines_per_file(spark, args.input, glob=args.glob)
-    else:
-        counts = lf_segment_counts(binary_scan(spark, args.input, glob=args.glob, relative=True))
-    _write(counts, args.output, args.format, args.mode)
+    _write(stored_line_counts(spark, args.input, args.rule, args.glob), args.output, args.format, args.mode)
 
 
 def text_lines(spark: SparkSession, args) -> None:
@@ -90,6 +89,8 @@ def merge_loads(spark: SparkSession, args) -> None:
     from quarry.plans.profiles import merge_in_loads
 
     _guard([args.current, args.incoming], args.output)
+    if args.state:
+        _guard([args.current, args.incoming], args.state)
     current = load_history(spark.read.schema(PROFILE_CSV_SCHEMA).option("header", True).csv(args.current))
     history = merge_in_loads(spark, current, spark.read.parquet(args.incoming), args.state)
     _write(history, args.output, "csv", args.mode)
@@ -139,11 +140,10 @@ def digit_tuning(spark: SparkSession, args) -> None:
     from quarry.operators import digits as ops
 
     _guard([args.train, args.test], args.output)
-    schema = "label int, " + ", ".join(f"{c} int" for c in ops.PIXEL_COLUMNS)
+    schema = "digit_id bigint, label int, " + ", ".join(f"{c} int" for c in ops.PIXEL_COLUMNS)
 
     def read(path: str) -> DataFrame:
-        rows = spark.read.schema(schema).option("header", True).csv(path)
-        return rows.withColumn("digit_id", F.monotonically_increasing_id())
+        return spark.read.schema(schema).option("header", True).csv(path)
 
     train, test = read(args.train), read(args.test)
     tuning = ops.cross_validate(train, seed=args.seed)

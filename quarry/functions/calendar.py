@@ -11,8 +11,8 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 # Days per month in a leap year, January first.
 LEAP_YEAR_MONTH_DAYS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
-DAY_MONTH_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})$"
-DMY_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_MONTH_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})\z"
+DMY_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 
 def _col(c) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A clock time as typed: one or two ASCII digits for the hour, a colon and two
 # ASCII digits for the minute, nothing else once surrounding spaces are removed.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2})$"
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 # Band labels, in the order the day runs.
 BAND_LABELS = ("0-6", "6-12", "12-18", "18-24")

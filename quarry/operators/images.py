@@ -275,22 +275,18 @@ class OnnxModel:
         return predict, self.labels
 
 
-def fit_centroid_model(images: DataFrame, label_col: str = "label", max_labels: int = 10000) -> CentroidModel:
+def fit_centroid_model(images: DataFrame, label_col: str = "label") -> CentroidModel:
     """Mean pooled features per label, computed by a Spark aggregation.
 
-    Only readable images with a non-empty label take part.  The model holds
-    one centroid per label, so its size is bounded by ``max_labels``, checked
-    before it is brought to the driver and shipped to the tasks.
+    Only readable images with a non-empty label take part.  The model holds one
+    centroid of 192 numbers per label, however many images a label has.
     """
     labelled = image_features(images.where(F.col(label_col) != "")).where(F.col("features").isNotNull())
     per_label = labelled.select(label_col, F.posexplode("features").alias("pos", "v")).groupBy(label_col, "pos").agg(
         F.avg("v").alias("v")
     )
     centroids = per_label.groupBy(label_col).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("c"))
-    # One pass: at most max_labels + 1 centroids ever reach the driver.
-    rows = sorted(centroids.limit(max_labels + 1).collect(), key=lambda r: r[label_col])
-    if len(rows) > max_labels:
-        raise ValueError(f"more than {max_labels} labels: too many for a centroid model")
+    rows = sorted(centroids.collect(), key=lambda r: r[label_col])
     if not rows:
         raise ValueError("no readable labelled images to fit a model on")
     return CentroidModel([r[label_col] for r in rows], np.array([[p.v for p in r.c] for r in rows]))

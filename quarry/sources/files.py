@@ -100,6 +100,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -204,7 +206,8 @@ def fetch_objects(requests: DataFrame, mount: str, folder: str, path_col: str =
     Paths under ``mount`` are read from the same relative place under
     ``folder`` (any file system pyarrow can open), by the executors, one Arrow
     batch at a time; nothing passes through the driver.  A path outside the
-    mount or naming no object gives NULL content and ``missing``.
+    mount or naming no object gives NULL content and ``missing``; an object that
+    cannot be read gives ``unreadable`` and the reason.
     """
     import pandas as pd
 
@@ -225,9 +228,42 @@ def fetch_objects(requests: DataFrame, mount: str, folder: str, path_col: str =
                     with fs.open_input_stream(base + path[len(mount):]) as handle:
                         contents.append(handle.read())
                     errors.append(None)
-                except (FileNotFoundError, IsADirectoryError, OSError):
+                except (FileNotFoundError, IsADirectoryError):
                     contents.append(None)
                     errors.append("missing")
+                except OSError as error:  # it may well be there
+                    contents.append(None)
+                    errors.append(f"unreadable: {error}")
             yield batch.assign(content=pd.Series(contents, dtype=object), error=pd.Series(errors, dtype=object))
 
     return requests.mapInPandas(read, schema)
+
+
+def stored_line_counts(spark: SparkSession, root: str, rule: str = "text", glob: str | None = None) -> DataFrame:
+    """``path, n_lines`` of every file under ``root``, hidden and empty ones included.
+
+    ``text`` counts lines as a text-mode reader does, ``segments`` the LF bytes plus
+    one.  Executors read each file in chunks, so its size does not matter.
+    """
+    if rule not in ("text", "segments"):
+        raise ValueError("rule must be 'text' or 'segments'")
+
+    def lines(stream) -> int:
+        ends, last = 0, b""
+        while chunk := stream.read(1 << 20):
+            ends += chunk.count(b"\n")
+            if rule == "text":  # a lone CR ends a line too, one before LF does not
+                ends += chunk.count(b"\r") - chunk.count(b"\r\n") - (last == b"\r" and chunk[:1] == b"\n")
+            last = chunk[-1:]
+        return ends + (1 if rule == "segments" else last not in (b"", b"\n", b"\r"))
+
+    def count(batches):
+        fs, base = _arrow_fs(root)
+        for batch in batches:
+            counts = []
+            for path in batch["path"]:
+                with fs.open_input_stream(base.rstrip("/") + path, compression=None) as stream:
+                    counts.append(lines(stream))
+            yield batch.assign(n_lines=counts)
+
+    return list_files(spark, root, glob=glob, include_hidden=True).select("path").mapInPandas(count, "path string, n_lines long")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import is_directory
 from quarry.streaming.runner import StreamPaths
 
 # Columns of a broker record as Spark's Kafka source delivers them.
@@ -91,6 +92,10 @@ def as_messages(df: DataFrame, value, topic: str, key=None) -> DataFrame:
     return df.select(key_col.alias("key"), value_bin.alias("value"), F.lit(topic).alias("topic"))
 
 
+#: Offsets set aside for each write.
+BATCH_OFFSETS = 1 << 45
+
+
 def publish(
     messages: DataFrame,
     transport: str = "files",
@@ -102,7 +107,8 @@ def publish(
     """Write records (key, value, topic) to the broker, waiting for ``acks``.
 
     With the file transport the records are written to ``location`` (appended
-    by default) with a partition of 0 and offsets that rise with the write order.
+    by default) with a partition of 0 and offsets that rise with the write order,
+    also from one call to the next.
     """
     if transport == "kafka":
         (
@@ -112,7 +118,11 @@ def publish(
             .save()
         )
         return
-    _as_records(messages).write.mode(mode).parquet(location)
+    spark, first = messages.sparkSession, 0
+    if mode == "append" and is_directory(spark, location):
+        written = spark.read.schema("offset bigint").option("recursiveFileLookup", "true").parquet(location)
+        first = (written.agg(F.max("offset")).first()[0] or 0) // BATCH_OFFSETS + 1
+    _as_records(messages, first).write.mode(mode).parquet(location)
 
 
 def _as_records(messages: DataFrame, batch_id: int = 0) -> DataFrame:
@@ -122,7 +132,7 @@ def _as_records(messages: DataFrame, batch_id: int = 0) -> DataFrame:
         "value",
         "topic",
         F.lit(0).alias("partition"),
-        (F.lit(batch_id).cast("long") * (1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(batch_id).cast("long") * BATCH_OFFSETS + F.monotonically_increasing_id()).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -1,7 +1,7 @@
 """Counting the lines of stored objects as their notifications stream in.
 
 Each micro-batch looks up only the objects its notifications name: their
-paths become a filter on the store's scan (see
+paths' range filters the store's scan (see
 :func:`quarry.operators.files.restrict_to_keys`), so a micro-batch reads the
 few objects it needs instead of joining the whole store.  Results of a
 micro-batch are written to their own folder, replaced if the batch is
