@@ -115,13 +115,24 @@ class _Links:
         self.sets = sets if self.sets is None else self.sets.union(sets)
         return self.sets
 
-    def shared_sizes(self, nodes: DataFrame) -> DataFrame:
-        """``node, size, shared``: shingles of each node, and those that another of the nodes has too."""
+    def overlaps(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What can be shared among ``nodes``: ``node, size, common`` and pairs ``a, b``.
+
+        ``common`` counts a node's shingles that more than three of the nodes have.
+        Two nodes share no others, unless they are one of the pairs.
+        """
         sets = self.sets_of(nodes).join(nodes, "node", "left_semi")
-        one = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-        alone = one.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
-        sizes = sets.select("node", F.size("shingles").alias("size")).join(alone, "node", "left")
-        return sizes.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+        holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"), F.bit_xor("node").alias("all")
+        )
+        third = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))
+        rare = stored(holders.where("n <= 3").select("n", "a", "b", third.alias("c")), "near-rare")
+        held = F.when(F.col("n") == 1, F.array("a")).when(F.col("n") == 2, F.array("a", "b")).otherwise(F.array("a", "b", "c"))
+        counts = rare.select(F.explode(held).alias("node")).groupBy("node").agg(F.count("*").alias("rare"))
+        sizes = sets.select("node", F.size("shingles").alias("size")).join(counts, "node", "left")
+        of_three = [rare.where("n = 3").select(*_pairs(F.col(x), F.col(y))) for x, y in (("a", "c"), ("c", "b"))]
+        pairs = rare.where("n > 1").select("a", "b").union(of_three[0]).union(of_three[1]).distinct()
+        return sizes.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), pairs
 
     def _both(self, pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
@@ -168,12 +179,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     rest = stored(grouped.join(mixed_keys, "key"), "near-rest")
     # Edited copies of one text can fill a bucket and yet be too different from each other.
-    # What a document shares with no other bounds its similarity to all, so few pairs are left.
-    sizes = links.shared_sizes(stored(rest.select("node").distinct(), "near-rest-nodes"))
+    # Either they share a rare shingle, or what they can share at all bounds their similarity.
+    sizes, rare = links.overlaps(stored(rest.select("node").distinct(), "near-rest-nodes"))
     rest = stored(rest.join(sizes, "node"), "near-rest-sizes")
-    other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "shared")])
-    possible = (100 + SIMILAR) * F.least("shared", "shared2") >= SIMILAR * (F.col("size") + F.col("size2"))
-    apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2")).distinct()
+    other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "common")])
+    possible = (100 + SIMILAR) * F.least("common", "common2") >= SIMILAR * (F.col("size") + F.col("size2"))
+    apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2"))
+    apart = apart.union(rare).distinct()
     components = connected_components(found.union(links.confirmed(apart)))
     of_sets = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
