@@ -31,8 +31,9 @@ SPLIT = (
 LOOKAHEAD = 2
 LEAF_CHARS = 4096
 LEAF_BYTES = 8
-#: Distinct strings whose tokens a worker remembers, and the longest such string.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 64
+#: Strings whose tokens a worker remembers: the latest so many, up to as many before them, and
+#: short parts of words; and the longest such string.  All take about 130 MB.
+REMEMBERED, REMEMBERED_PARTS, REMEMBERED_CHARS = 200_000, 150_000, 64
 #: The characters that Unicode calls white space.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -75,6 +76,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.short: dict[bytes, list[bytes]] = {}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Join the neighbours of lowest rank, leftmost first, until none can be joined."""
@@ -98,7 +100,7 @@ class Vocabulary:
         """The tokens of a short string, remembered: parts of words recur far more often than words."""
         parts = self.short.get(data)
         if parts is None:
-            if len(self.short) >= REMEMBERED:
+            if len(self.short) >= REMEMBERED_PARTS:
                 self.short.clear()
             parts = self.short[data] = self._merge(data)
         return parts
@@ -125,17 +127,18 @@ class Vocabulary:
         return array("I", [whole] if whole is not None else map(self.ranks.__getitem__, self._tree(data))).tobytes()
 
     def _encode_part(self, part: str) -> bytes:
-        known = self.known
-        if len(known) >= REMEMBERED:
-            known.clear()
-        matches = split_text(part)
-        packed = b"".join([known.get(match) or self._encode_match(match) for match in matches])
+        known, before = self.known.get, self.before.get
+        packed = before(part)
+        if packed is None:
+            packed = b"".join([known(m) or before(m) or self._encode_match(m) for m in split_text(part)])
         if len(part) <= REMEMBERED_CHARS:
-            known[part] = packed
+            self.known[part] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
+        if len(self.known) >= REMEMBERED:
+            self.before, self.known = self.known, {}
         known, encode = self.known.get, self._encode_part
         return b"".join([known(part) or encode(part) for part in _parts(text)])
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about so many bytes, which bounds the memory needed.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 256
 _random = np.random.Generator(np.random.PCG64(20240607))
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTES[[32, *range(9, 14)]] = 0
@@ -35,6 +35,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """For every text, its position in ``texts`` and the hashes of its words in order."""
+    for begin in range(0, len(texts), SLICE_ROWS):
+        for i, words in _hashed(texts.slice(begin, SLICE_ROWS)):
+            yield begin + i, words
+
+
+def _hashed(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0
