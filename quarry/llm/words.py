@@ -10,10 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about so many bytes, which bounds the memory needed.
-SLICE_BYTES, SLICE_ROWS = 1 << 18, 256
+SLICE_BYTES = 1 << 18
 _random = np.random.Generator(np.random.PCG64(20240607))
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTES[[32, *range(9, 14)]] = 0
@@ -35,23 +34,14 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """For every text, its position in ``texts`` and the hashes of its words in order."""
-    for begin in range(0, len(texts), SLICE_ROWS):
-        for i, words in _hashed(texts.slice(begin, SLICE_ROWS)):
-            yield begin + i, words
-
-
-def _hashed(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(texts):
-        start = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, start + SLICE_BYTES, "right")))
-        part = texts.slice(first, last - first)
-        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
-        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        yield from zip(range(first, last), _slice_words(data, offsets - offsets[0]), strict=True)
-        first = last
+    first, part, size = 0, [], 0
+    for i, text in enumerate(texts):
+        part.append((text.as_py() or "").encode().lower())  # of bytes, lower() changes A-Z only
+        size += len(part[-1])
+        if size >= SLICE_BYTES or i == len(texts) - 1:
+            offsets = np.cumsum([0, *map(len, part)])
+            yield from enumerate(_slice_words(np.frombuffer(b"".join(part), np.uint8), offsets), first)
+            first, part, size = i + 1, [], 0
 
 
 def _slice_words(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from quarry.llm import (
     vector_search,
 )
 from quarry.llm.queries import rank_file
+from quarry.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, source string, rank string, copies string, n_chars long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("n", "sto", "vel", "dra", "pim", "x")]
@@ -104,6 +106,18 @@ def test_sketch_estimates_similarity():
         assert abs((x == y).mean() - similarity) < near_dedup.ESTIMATE_MARGIN
 
 
+def test_words_hash_alike_wherever_they_stand():
+    texts = [None, "", *(prose(i, i % 50) for i in range(900)), " A\tb\n", "a", "b", "\x00", prose(2, 90_000), "", "é É"]
+    ids = {}
+    for source in (pa.array(texts), pa.array(["x", *texts])[1:]):
+        found = list(hashed_words(source))
+        assert [i for i, _ in found] == list(range(len(texts)))
+        for text, (_, hashes) in zip(texts, found, strict=True):
+            words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
+            assert len(hashes) == len(words) and all(ids.setdefault(w, h) == h for w, h in zip(words, hashes, strict=True))
+    assert len(set(ids.values())) == len(ids)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
