@@ -119,20 +119,27 @@ class _Links:
         """What can be shared among ``nodes``: ``node, size, common`` and pairs ``a, b``.
 
         ``common`` counts a node's shingles that more than three of the nodes have.
-        Two nodes share no others, unless they are one of the pairs.
+        The pairs share rarer ones too, and enough of both kinds to be similar.
         """
         sets = self.sets_of(nodes).join(nodes, "node", "left_semi")
         holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
             F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"), F.bit_xor("node").alias("all")
         )
-        third = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))
+        third = F.when(F.col("n") == 3, F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))).otherwise(F.col("a"))
         rare = stored(holders.where("n <= 3").select("n", "a", "b", third.alias("c")), "near-rare")
         held = F.when(F.col("n") == 1, F.array("a")).when(F.col("n") == 2, F.array("a", "b")).otherwise(F.array("a", "b", "c"))
         counts = rare.select(F.explode(held).alias("node")).groupBy("node").agg(F.count("*").alias("rare"))
         sizes = sets.select("node", F.size("shingles").alias("size")).join(counts, "node", "left")
-        of_three = [rare.where("n = 3").select(*_pairs(F.col(x), F.col(y))) for x, y in (("a", "c"), ("c", "b"))]
-        pairs = rare.where("n > 1").select("a", "b").union(of_three[0]).union(of_three[1]).distinct()
-        return sizes.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), pairs
+        sizes = stored(sizes.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), "near-sizes")
+        held_by = rare.where("n > 1")
+        for x in "abc":
+            held_by = held_by.join(sizes.select(F.col("node").alias(x), F.struct("node", "size", "common").alias(f"of_{x}")), x)
+        held_by = stored(held_by.select("n", "of_a", "of_b", "of_c"), "near-rare-holders")
+        pairs = held_by.select(F.col("of_a").alias("x"), F.col("of_b").alias("y"))
+        for x, y in (("of_a", "of_c"), ("of_c", "of_b")):
+            pairs = pairs.union(held_by.where("n = 3").select(x, y))
+        shared = pairs.groupBy("x", "y").agg(F.count("*").alias("rare")).where(_possible("x.size", "x.common", "y.size", "y.common", F.col("rare")))
+        return sizes, shared.select(*_pairs(F.col("x.node"), F.col("y.node"))).distinct()
 
     def _both(self, pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
@@ -150,6 +157,11 @@ def _pairs(left, right) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
+def _possible(size, common, size2, common2, rare=0):
+    """Whether two sets can be similar when they share at most their common shingles and ``rare`` others."""
+    return (100 + SIMILAR) * (F.least(common, common2) + rare) >= SIMILAR * (F.col(size) + F.col(size2))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -183,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes, rare = links.overlaps(stored(rest.select("node").distinct(), "near-rest-nodes"))
     rest = stored(rest.join(sizes, "node"), "near-rest-sizes")
     other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "common")])
-    possible = (100 + SIMILAR) * F.least("common", "common2") >= SIMILAR * (F.col("size") + F.col("size2"))
+    possible = _possible("size", "common", "size2", "common2")
     apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2"))
     apart = apart.union(rare).distinct()
     components = connected_components(found.union(links.confirmed(apart)))
