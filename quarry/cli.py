@@ -173,6 +173,26 @@ def photo_catalog(spark: SparkSession, args) -> None:
     _write(images, args.output, "parquet", args.mode)
 
 
+def _image_model(spark: SparkSession, args, images: DataFrame):
+    """The given network with its labels, or centroids fitted on the labelled images."""
+    from quarry.operators.images import OnnxModel, fit_centroid_model
+
+    if not args.onnx_model:
+        return fit_centroid_model(images)
+    return OnnxModel(args.onnx_model, [r.value for r in spark.read.text(args.labels).collect()])
+
+
+def classify_photos(spark: SparkSession, args) -> None:
+    """The top class of every image in a photo folder, or why it has none."""
+    from quarry.operators.images import catalog, classify
+    from quarry.plans.images import read_photo_root
+
+    _guard([args.input], args.output)
+    images = catalog(read_photo_root(spark, args.input, prefix=args.prefix), root=args.prefix, keep_content=True)
+    scored = classify(images, _image_model(spark, args, images))
+    _write(scored.select("path", "label", "prediction.*"), args.output, args.format, args.mode)
+
+
 def quarantine(spark: SparkSession, args) -> None:
     """Split raw rows into a clean table and a quarantine table with reasons, in one pass."""
     from quarry.operators import bars, clicks, digits
@@ -231,7 +251,7 @@ def stream_job(spark: SparkSession, args) -> None:
     elif args.kind in ("message-count", "record-count", "decode-alerts", "alert-counts"):
         topic = args.topic
         messages = subscribe(spark, topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
                              max_per_trigger=args.max_per_trigger)
         if args.kind == "message-count":
             query = start_snapshots(msg_ops.message_count(messages), paths, trigger=trigger, interval=interval)
@@ -249,7 +269,7 @@ def stream_job(spark: SparkSession, args) -> None:
         query = start_snapshots(running_band_counts(clicks), paths, trigger=trigger, interval=interval)
     elif args.kind == "user-records":
         messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
                              max_per_trigger=args.max_per_trigger)
         query = start_append(msg_ops.user_records(messages), paths, trigger=trigger, interval=interval)
     elif args.kind == "file-arrivals":
@@ -260,19 +280,13 @@ def stream_job(spark: SparkSession, args) -> None:
                                       topic_location=args.topic_location, bootstrap_servers=args.bootstrap_servers,
                                       trigger=trigger, interval=interval)
     elif args.kind == "image-classify":
-        from quarry.operators.images import catalog, fit_centroid_model
+        from quarry.operators.images import catalog
         from quarry.plans.images import start_image_classifier
 
-        from quarry.operators.images import OnnxModel
-
         store = spark.read.parquet(args.store)
-        if args.onnx_model:
-            labels = [line.rstrip("\n") for line in spark.read.text(args.labels).collect()]
-            model = OnnxModel(args.onnx_model, labels)
-        else:
-            model = fit_centroid_model(catalog(store, keep_content=True))
+        model = _image_model(spark, args, catalog(store, keep_content=True))
         messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets="earliest",
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
                              max_per_trigger=args.max_per_trigger)
         query = start_image_classifier(messages, store, model, paths, trigger=trigger)
     elif args.kind in ("window-anomalies", "latest-anomalies"):
@@ -359,6 +373,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True)
     p.add_argument("--prefix", default="/data/photos")
 
+    p = job("classify-photos", classify_photos, "top class of every image in a photo folder")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--prefix", default="/data/photos")
+    p.add_argument("--format", default="parquet")
+    p.add_argument("--onnx-model", default=None, help="ONNX image network (default: learn from the labelled folders)")
+    p.add_argument("--labels", default=None, help="text file with one class label per line, in score order")
+
     p = job("quarantine", quarantine, "write clean and quarantined rows of a raw table")
     p.add_argument("kind", choices=["clicks", "bars", "digits"])
     p.add_argument("--input", required=True)
@@ -388,6 +410,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--transport", choices=["files", "kafka"], default="files")
     p.add_argument("--bootstrap-servers", default=None)
     p.add_argument("--max-per-trigger", type=int, default=None)
+    p.add_argument("--starting-offsets", default="earliest",
+                   help="where the kafka transport starts without a checkpoint: earliest, latest or offsets as JSON")
     p.add_argument("--interval", default="10 seconds")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     return parser

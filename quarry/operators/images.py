@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.images import has_image_extension, image_size, is_readable
 from quarry.functions.paths import label_after
@@ -125,21 +126,6 @@ def pooled_features(tensor: np.ndarray, grid: int = 8) -> np.ndarray:
 # ---- table operators -------------------------------------------------------
 
 
-def spread(images: DataFrame, key: str = "path") -> DataFrame:
-    """Spread rows over every core before per-image Python work when the input has fewer partitions.
-
-    Large inputs already arrive in many splits and pass through unchanged; a
-    few big files (whole-file tables are split only by row group) are
-    redistributed so decoding and inference do not run in one task.  Rows are
-    hashed on ``key`` (when present), which keeps a retried task's rows the
-    same without sorting the image bytes first.
-    """
-    cores = images.sparkSession.sparkContext.defaultParallelism
-    if images.rdd.getNumPartitions() >= cores:
-        return images
-    return images.repartition(cores, key) if key in images.columns else images.repartition(cores)
-
-
 def catalog(files: DataFrame, root: str = PHOTO_ROOT, keep_content: bool = False) -> DataFrame:
     """Image files (.ppm / .pgm, not hidden) with folder label and header size."""
     width, height = image_size("content")
@@ -194,21 +180,28 @@ def request_errors(messages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _tensor(data: bytes | None) -> np.ndarray | None:
+    try:
+        return to_model_input(decode_image(bytes(data))).reshape(-1)
+    except (ValueError, TypeError):
+        return None
+
+
 def model_inputs(images: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``tensor``: the normalised 3x224x224 model input, flattened (NULL when not decodable)."""
+    """``tensor``, the flattened 3x224x224 model input, in place of the image (NULL when not decodable).
 
-    @F.pandas_udf("array<float>")
-    def preprocess(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for contents in batches:
-            out = []
-            for data in contents:
-                try:
-                    out.append(to_model_input(decode_image(bytes(data))).reshape(-1))
-                except (ValueError, TypeError):
-                    out.append(None)
-            yield pd.Series(out, dtype=object)
+    Rows leave each task ``BATCH_SIZE`` at a time, so that few tensors are in memory together.
+    """
 
-    return spread(images).withColumn("tensor", preprocess(F.col(content_col)))
+    def preprocess(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for start in range(0, len(frame), BATCH_SIZE):
+                part = frame.iloc[start : start + BATCH_SIZE]
+                tensors = pd.Series([_tensor(data) for data in part[content_col]], index=part.index, dtype=object)
+                yield part.drop(columns=content_col).assign(tensor=tensors)
+
+    kept = [field for field in images.schema if field.name != content_col]
+    return images.mapInPandas(preprocess, T.StructType([*kept, T.StructField("tensor", T.ArrayType(T.FloatType()))]))
 
 
 def image_features(images: DataFrame, content_col: str = "content") -> DataFrame:
@@ -225,7 +218,7 @@ def image_features(images: DataFrame, content_col: str = "content") -> DataFrame
                     out.append(None)
             yield pd.Series(out, dtype=object)
 
-    return spread(images).withColumn("features", features(F.col(content_col)))
+    return images.withColumn("features", features(F.col(content_col)))
 
 
 class CentroidModel:
@@ -295,6 +288,23 @@ def fit_centroid_model(images: DataFrame, label_col: str = "label") -> CentroidM
 CLASSIFY_SCHEMA = "index int, class string, desc string, score float, error string"
 
 
+def _scored(contents: pd.Series, predict, labels: list[str]) -> list[tuple]:
+    """(index, class, desc, score, error) of each of a few images, scored together."""
+    rows, tensors, slots = [], [], []
+    for i, data in enumerate(contents):
+        try:
+            tensors.append(to_model_input(decode_image(bytes(data) if data is not None else b"")))
+            slots.append(i)
+            rows.append(None)
+        except (ValueError, TypeError) as exc:
+            rows.append((None, None, None, None, str(exc)))
+    if tensors:
+        scores = np.asarray(predict(np.stack(tensors)))
+        for i, own, best in zip(slots, scores, scores.argmax(axis=1), strict=True):
+            rows[i] = (int(best), str(int(best)), labels[int(best)], float(own[best]), None)
+    return rows
+
+
 def classify(
     images: DataFrame, model_loader, content_col: str = "content", batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -310,27 +320,12 @@ def classify(
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predict, labels = model_loader()
         for contents in batches:
-            index, cls, desc, score, error = [], [], [], [], []
-            tensors, slots = [], []
-            for i, data in enumerate(contents):
-                try:
-                    tensors.append(to_model_input(decode_image(bytes(data) if data is not None else b"")))
-                    slots.append(i)
-                    index.append(None), cls.append(None), desc.append(None), score.append(None), error.append(None)
-                except (ValueError, TypeError) as exc:
-                    index.append(None), cls.append(None), desc.append(None), score.append(None)
-                    error.append(str(exc))
-            for start in range(0, len(tensors), batch_size):
-                chunk = np.stack(tensors[start : start + batch_size])
-                scores = np.asarray(predict(chunk))
-                best = scores.argmax(axis=1)
-                for j, k in enumerate(best):
-                    i = slots[start + j]
-                    index[i], cls[i], desc[i], score[i] = int(k), str(int(k)), labels[int(k)], float(scores[j, k])
-            yield pd.DataFrame({"index": pd.array(index, dtype="Int32"), "class": cls, "desc": desc,
-                                "score": pd.array(score, dtype="Float32"), "error": error})
-
-    return spread(images).withColumn("prediction", run(F.col(content_col)))
+            slices = [contents.iloc[i : i + batch_size] for i in range(0, len(contents), batch_size)]
+            rows = [row for part in slices for row in _scored(part, predict, labels)]
+            frame = pd.DataFrame(rows, columns=["index", "class", "desc", "score", "error"], dtype=object)
+            yield frame.astype({"index": "Int32", "score": "Float32"})
+
+    return images.withColumn("prediction", run(F.col(content_col)))
 
 
 def prediction_json(prediction: F.Column) -> F.Column:

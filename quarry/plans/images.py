@@ -81,10 +81,16 @@ IMAGE_GLOB = "*.[pP][pPgG][mM]"
 
 
 def read_photo_root(spark: SparkSession, folder: str, prefix: str = PHOTO_PREFIX_DEFAULT) -> DataFrame:
-    """Whole image files under ``folder`` (recursively, filtered by name), paths as ``prefix`` + relative path."""
-    from quarry.sources.files import binary_scan
+    """Whole image files under ``folder`` (recursively, filtered by name), paths as ``prefix`` + relative path.
+
+    Spark's scan leaves out files without bytes, so those come from the listing.
+    """
+    from quarry.sources.files import binary_scan, list_files
 
     files = binary_scan(spark, folder, glob=IMAGE_GLOB, relative=True)
+    changed = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("modificationTime")).cast("timestamp")
+    empty = list_files(spark, folder, glob=IMAGE_GLOB).where("length = 0")
+    files = files.union(empty.select("path", changed, "length", F.lit("").cast("binary")))
     return files.withColumn("path", F.concat(F.lit(prefix.rstrip("/")), F.col("path")))
 
 
@@ -116,7 +122,7 @@ def image_request_errors(spark: SparkSession, root: str) -> DataFrame:
 def image_tensor_preprocess(spark: SparkSession, root: str) -> DataFrame:
     """Model input tensor (3x224x224, flattened) of every catalogued image; NULL when undecodable."""
     images = ops.catalog(_files(spark, root), keep_content=True)
-    return ops.model_inputs(images).select("path", "label", "tensor")
+    return ops.model_inputs(images.select("path", "label", "content"))
 
 
 def image_model(spark: SparkSession, root: str) -> ops.CentroidModel:
@@ -163,16 +169,16 @@ def classify_requests(messages: DataFrame, files: DataFrame, model_loader) -> Da
     """Classify the image each path message names; a JSON error when it is missing or undecodable.
 
     Only the requested objects are read from the store (their paths filter its scan).
+    Each is classified once, where it is read; only its prediction is joined.
     """
     requests = messages.select("partition", "offset", F.col("value").cast("string").alias("path"))
-    stored = restrict_to_keys(files, requests).select(F.col("path").alias("_path"), "content")
-    joined = requests.join(stored, requests["path"] == stored["_path"], "left")
-    scored = ops.classify(joined, model_loader)
-    return scored.select(
+    wanted = restrict_to_keys(files.select("path", "content"), requests)
+    scored = ops.classify(wanted, model_loader).select(
+        F.col("path").alias("_path"), ops.prediction_json(F.col("prediction")).alias("_prediction")
+    )
+    return requests.join(scored, requests["path"] == scored["_path"], "left").select(
         "partition", "offset", "path",
-        F.when(F.col("_path").isNull(), F.lit(ops.error_json("missing")))
-        .otherwise(ops.prediction_json(F.col("prediction")))
-        .alias("prediction"),
+        F.coalesce("_prediction", F.lit(ops.error_json("missing"))).alias("prediction"),
     )
 
 

@@ -67,7 +67,8 @@ def read_series_csv(
 ) -> DataFrame:
     """Rows of every CSV file under ``root``: file_path (relative), seq (1-based data line) and typed columns."""
     width = len(columns)
-    fields = [f"_f{i}" for i in range(width)]
+    # One field more than declared shows whether a header has further columns.
+    fields = [f"_f{i}" for i in range(width + 1)]
     lines = (
         spark.read.format("csv")
         .option("header", False)
@@ -83,12 +84,12 @@ def read_series_csv(
     # comes out of the same small per-split table as the row counts.
     splits = split_table(lines, first=values)
     positioned = with_positions(lines, splits)
-    header = F.transform(F.col("_first"), lambda v: F.trim(v))
+    header = F.transform(F.slice("_first", 1, width), lambda v: F.trim(v))
     declared = sorted(name for name, _ in columns)
     headers = splits.where(F.col("_block") == 0).select(
         "_file",
         F.when(
-            F.array_sort(header) == F.array(*[F.lit(n) for n in declared]),
+            (F.array_sort(header) == F.array(*[F.lit(n) for n in declared])) & F.col("_first")[width].isNull(),
             F.array(*[F.array_position(header, name) for name, _ in columns]),
         )
         .otherwise(F.raise_error(F.concat(F.lit("CSV header does not match the declared columns: "), F.col("_file"))))

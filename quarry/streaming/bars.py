@@ -24,10 +24,7 @@ from quarry.operators.bars import PRICE_THRESHOLD, VOLUME_FACTOR, WINDOW_BARS, b
 
 VALUE_FIELDS = ["open", "high", "low", "close"]
 
-STATE_SCHEMA = (
-    "max_line long, lines array<long>, opens array<double>, highs array<double>, lows array<double>, "
-    "closes array<double>, volumes array<double>"
-)
+STATE_SCHEMA = "max_line long, lines array<long>, closes array<double>, volumes array<double>, bars array<string>"
 
 OUTPUT_SCHEMA = (
     "kind string, company string, file_path string, emit_line_no long, line_no long, open double, high double, "
@@ -37,6 +34,15 @@ OUTPUT_SCHEMA = (
 
 OUTPUT_COLUMNS = [f.split(" ")[0] for f in OUTPUT_SCHEMA.split(", ")]
 
+# What the stateful step returns: a bar's own values pass through it as text, because
+# pandas would turn NaN into NULL and round long volumes.
+STEP_SCHEMA = (
+    "kind string, company string, file_path string, emit_line_no long, line_no long, bar string, "
+    "avg_volume double, last_close double, A1 boolean, A2 boolean"
+)
+STEP_COLUMNS = [f.split(" ")[0] for f in STEP_SCHEMA.split(", ")]
+CARRIED = ["line_no", "close", "volume", "bar"]
+
 
 def _window_view(values: np.ndarray, n: int, pad) -> np.ndarray:
     padded = np.concatenate([np.full(n - 1, pad, dtype=values.dtype), values])
@@ -56,14 +62,12 @@ def _detect(
     """Alerts for the rows of ``frame`` after its first ``n_prev`` (those are carried state)."""
     lines = frame["line_no"].to_numpy(dtype=np.int64)
     valid = _window_view(np.ones(len(lines), dtype=bool), n, False)[n_prev:]
-    line_w = _window_view(lines, n, -1)[n_prev:]
-    vals = {f: _window_view(frame[f].to_numpy(dtype=np.float64), n, np.nan)[n_prev:] for f in VALUE_FIELDS}
+    close_w = _window_view(frame["close"].to_numpy(dtype=np.float64), n, np.nan)[n_prev:]
     vol_w = _window_view(frame["volume"].to_numpy(dtype=np.float64), n, np.nan)[n_prev:]
     vol_ok = ~np.isnan(vol_w)
     vol_n = vol_ok.sum(axis=1)
     with np.errstate(invalid="ignore", divide="ignore"):
         avg = np.where(vol_n > 0, np.where(vol_ok, vol_w, 0.0).sum(axis=1) / np.maximum(vol_n, 1), np.nan)
-        close_w = vals["close"]
         close_ok = ~np.isnan(close_w)
         last_close = np.where(close_ok.any(axis=1), np.where(close_ok, close_w, -np.inf).max(axis=1), np.nan)
         m = last_close[:, None]
@@ -73,27 +77,21 @@ def _detect(
     if emit == "latest":
         keep[:, :-1] = False
     rows, cols = np.nonzero(keep)
-    if len(rows) == 0:
-        return pd.DataFrame(columns=OUTPUT_COLUMNS)
-    volume = pd.array(np.where(np.isnan(vol_w[rows, cols]), 0, vol_w[rows, cols]).astype(np.int64), dtype="Int64")
-    volume[np.isnan(vol_w[rows, cols])] = pd.NA
-    out = pd.DataFrame(
+    tested = n_prev + rows - (n - 1) + cols
+    return pd.DataFrame(
         {
             "kind": "alert",
             "company": company,
             "file_path": file_path,
-            "emit_line_no": line_w[rows, n - 1],
-            "line_no": line_w[rows, cols],
-            **{f: vals[f][rows, cols] for f in VALUE_FIELDS},
-            "volume": volume,
+            "emit_line_no": lines[n_prev + rows],
+            "line_no": lines[tested],
+            "bar": frame["bar"].to_numpy(dtype=object)[tested],
             "avg_volume": avg[rows],
             "last_close": last_close[rows],
             "A1": a1[rows, cols],
             "A2": a2[rows, cols],
         }
     )
-    out["is_anomaly"] = out["A1"] | out["A2"]
-    return out[OUTPUT_COLUMNS]
 
 
 def _step_function(n: int, emit: str, price_threshold: float, volume_factor: float):
@@ -102,48 +100,34 @@ def _step_function(n: int, emit: str, price_threshold: float, volume_factor: flo
         frame = pd.concat(list(batches), ignore_index=True)
         frame = frame.sort_values("line_no", kind="stable").reset_index(drop=True)
         if state.exists:
-            max_line, lines, opens, highs, lows, closes, volumes = state.get
-            prev = pd.DataFrame(
-                {"line_no": lines, "open": opens, "high": highs, "low": lows, "close": closes, "volume": volumes}
-            )
+            max_line, *carried = state.get
+            prev = pd.DataFrame(dict(zip(CARRIED, carried, strict=True)))
         else:
-            max_line, prev = None, frame.iloc[0:0][["line_no", *VALUE_FIELDS, "volume"]]
+            max_line, prev = None, frame.iloc[0:0][CARRIED]
         line_nos = frame["line_no"].to_numpy(dtype=np.int64)
         first_of_run = np.ones(len(line_nos), dtype=bool)
         first_of_run[1:] = line_nos[1:] != line_nos[:-1]
         taken = first_of_run if max_line is None else first_of_run & (line_nos > max_line)
-        company = frame["company"].iloc[0]
-        outputs = []
         late = frame[~taken]
         if len(late):
-            late_out = pd.DataFrame(
-                {
-                    "kind": "late", "company": late["company"], "file_path": file_path,
-                    "emit_line_no": pd.array([None] * len(late), dtype="Int64"),
-                    "line_no": late["line_no"], **{f: late[f] for f in VALUE_FIELDS},
-                    "volume": pd.array(late["volume"], dtype="Int64"),
-                }
-            )
-            outputs.append(late_out.reindex(columns=OUTPUT_COLUMNS))
-        new_rows = frame[taken][["line_no", *VALUE_FIELDS, "volume"]]
+            yield late.assign(kind="late", file_path=file_path).reindex(columns=STEP_COLUMNS)
+        new_rows = frame[taken][CARRIED]
         if len(new_rows):
-            full = pd.concat([prev, new_rows], ignore_index=True)
-            full["volume"] = full["volume"].astype("float64")
-            outputs.append(
-                _detect(company, file_path, full, len(prev), n, emit, price_threshold, volume_factor)
+            full = pd.concat([prev, new_rows], ignore_index=True) if len(prev) else new_rows.reset_index(drop=True)
+            alerts = _detect(
+                frame["company"].iloc[0], file_path, full, len(prev), n, emit, price_threshold, volume_factor
             )
+            if len(alerts):
+                yield alerts
             tail = full.iloc[-(n - 1):] if n > 1 else full.iloc[0:0]
             state.update(
                 (
                     int(new_rows["line_no"].max()),
                     tail["line_no"].astype("int64").tolist(),
-                    *[[None if pd.isna(x) else float(x) for x in tail[f]] for f in VALUE_FIELDS],
-                    [None if pd.isna(x) else float(x) for x in tail["volume"]],
+                    *[[None if pd.isna(x) else float(x) for x in tail[f]] for f in ("close", "volume")],
+                    tail["bar"].tolist(),
                 )
             )
-        for out in outputs:
-            if len(out):
-                yield out
 
     return step
 
@@ -162,14 +146,24 @@ def stream_anomalies(
     """
     if emit not in ("window", "latest"):
         raise ValueError("emit must be 'window' or 'latest'")
-    values = bar_values(bars).select("file_path", "company", "line_no", *VALUE_FIELDS, "volume")
-    return values.groupBy("file_path").applyInPandasWithState(
+    own = {**dict.fromkeys(VALUE_FIELDS, "double"), "volume": "bigint"}
+    bar = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in own])
+    values = bar_values(bars).select(
+        "file_path", "company", "line_no", "close", F.col("volume").cast("double").alias("volume"), bar.alias("bar")
+    )
+    found = values.groupBy("file_path").applyInPandasWithState(
         _step_function(n, emit, price_threshold, volume_factor),
-        OUTPUT_SCHEMA,
+        STEP_SCHEMA,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    fields = F.split("bar", r"\|", -1)
+    return found.select(
+        "*",
+        *[fields[i].try_cast(kind).alias(c) for i, (c, kind) in enumerate(own.items())],
+        (F.col("A1") | F.col("A2")).alias("is_anomaly"),
+    ).select(*OUTPUT_COLUMNS)
 
 
 def alerts_of(output: DataFrame, emit: str = "window") -> DataFrame:

@@ -96,6 +96,22 @@ def test_stream_matches_sql(spark, data_dir, query, sql):
     assert_same(query(spark, root), sql, root)
 
 
+def test_stream_keeps_the_bars_own_values(spark, tmp_path):
+    # Bars made up for the test: a NaN price, a missing one and a volume that a double cannot hold.
+    rows = [("a_1.csv", i, None if i == 11 else float("nan") if i == 12 else 1.5, 1.0, 9007199254740993 if i >= 11 else 5) for i in range(1, 14)]
+    bars = spark.createDataFrame(rows, "file_path string, line_no long, open double, close double, volume long")
+    os.mkdir(tmp_path / "tables")
+    bars.selectExpr("*", "1.0D as high", "1.0D as low").write.parquet(str(tmp_path / "tables" / "price_bars.parquet"))
+    streamed = q.stream_latest_bar_anomalies(spark, str(tmp_path / "tables")).collect()
+    batch = ops.latest_anomalies(read_table(spark, str(tmp_path / "tables"), "price_bars")).collect()
+
+    def own(found):
+        return sorted((r.line_no, str(r.open), r.high, r.close, r.volume, r.A1, r.A2) for r in found)
+
+    assert own(streamed) == own(batch)
+    assert [r[1:2] + r[4:5] for r in own(streamed)] == [(o, 9007199254740993) for o in ("None", "nan", "1.5")]
+
+
 def _split_table(spark, root, target, parts):
     """Write the bars as ``parts`` files, each holding a later range of every series' positions."""
     from pyspark.sql import Window

@@ -80,6 +80,21 @@ def test_stream_job_resumes(spark, data_dir, tmp_path):
     assert result == sum(1 for t in table.column("topic").to_pylist() if t == "user-batches")
 
 
+def test_classify_photos_job_uses_the_given_network(spark, tmp_path):
+    from tests.onnx_graph import channel_mean_model
+
+    # Image files made up for the test.
+    (tmp_path / "photos" / "x").mkdir(parents=True)
+    (tmp_path / "photos" / "x" / "g.ppm").write_bytes(b"P6 2 2 255\n" + bytes((5, 240, 5)) * 4)
+    (tmp_path / "photos" / "x" / "none.ppm").write_bytes(b"")
+    (tmp_path / "net.onnx").write_bytes(channel_mean_model())
+    (tmp_path / "labels.txt").write_text("red\ngreen\nblue\n")
+    main(["classify-photos", "--input", str(tmp_path / "photos"), "--output", str(tmp_path / "out"),
+          "--onnx-model", str(tmp_path / "net.onnx"), "--labels", str(tmp_path / "labels.txt")])
+    found = {r.path: r for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert found["/data/photos/x/g.ppm"].desc == "green" and found["/data/photos/x/none.ppm"].error
+
+
 def test_photo_catalog_job(spark, tmp_path):
     # Image files made up for the test.
     (tmp_path / "photos" / "crocus").mkdir(parents=True)

@@ -144,7 +144,23 @@ def test_read_photo_root(spark, tmp_path):
     (tmp_path / "aster" / "B.PGM").write_bytes(b"P5 2 2 255\n" + bytes(4))
     (tmp_path / "aster" / "note.txt").write_bytes(b"not an image")
     (tmp_path / "loose.ppm").write_bytes(_ppm(2, 2))
+    (tmp_path / "aster" / "empty.ppm").write_bytes(b"")
     files = q.read_photo_root(spark, str(tmp_path))
     got = sorted((r.path, r.label, r.width, r.height) for r in ops.catalog(files).collect())
     assert got == [("/data/photos/aster/B.PGM", "aster", 2, 2), ("/data/photos/aster/a.ppm", "aster", 4, 3),
-                   ("/data/photos/loose.ppm", "", 2, 2)]
+                   ("/data/photos/aster/empty.ppm", "aster", None, None), ("/data/photos/loose.ppm", "", 2, 2)]
+    times = {r.path: r.modificationTime.timestamp() for r in files.collect()}
+    assert max(times.values()) - min(times.values()) < 60
+
+
+def test_model_inputs_hold_each_image_s_tensor(spark):
+    # Solid-colour test images, made up for the test.
+    contents = {i: _ppm(5 + i % 7, 4 + i % 5, (i, 2 * i, 9)) for i in range(70)} | {70: b"P6 4 4 255\n", 71: None}
+    images = spark.createDataFrame(list(contents.items()), "id int, content binary").coalesce(1)
+    found = ops.model_inputs(images)
+    assert found.columns == ["id", "tensor"]
+    for row in found.where("id % 10 < 2").collect():
+        if row.id >= 70:
+            assert row.tensor is None
+        else:
+            assert np.allclose(row.tensor, ops.to_model_input(ops.decode_pnm(contents[row.id])).reshape(-1))
