@@ -25,6 +25,8 @@ ROTATIONS = 4
 SUBSTRING_BITS = 16
 #: The radius holds this share of the true neighbours within the sample.
 RADIUS_SHARE = 0.98
+#: The radius is measured on so many sample vectors at most.
+RADIUS_ROWS = 500
 INDEX_ROWS, QUERY_ROWS = 8192, 1024
 _SET_BITS = np.array([bin(i).count("1") for i in range(1 << SUBSTRING_BITS)], np.uint8)
 
@@ -43,6 +45,13 @@ class BinaryCodes:
         return np.packbits(bits, axis=1).view(np.uint16)
 
 
+def _spread_rows(packed: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Random positions of codes, each with another first substring, so that a dense group counts little."""
+    order = random.permutation(len(packed))
+    first = np.unique(packed[order, 0], return_index=True)[1]
+    return order[np.sort(first)[:RADIUS_ROWS]]
+
+
 def fit_codes(sample: np.ndarray, k: int, seed: int = 7) -> BinaryCodes:
     """Learn codes from sample vectors, and the radius that their ``k`` nearest need."""
     random = np.random.default_rng(seed)
@@ -62,7 +71,7 @@ def fit_codes(sample: np.ndarray, k: int, seed: int = 7) -> BinaryCodes:
         rotations.append(axes @ rotation)
     codes = BinaryCodes(center, np.hstack(rotations), 0)
     packed, needed = codes.encode(sample), []
-    for i in range(min(200, len(sample))):
+    for i in _spread_rows(packed, random):
         distance = ((sample - sample[i]) ** 2).sum(axis=1)
         near = np.argsort(distance)[1 : k + 1]
         needed.extend(_SET_BITS[packed[near] ^ packed[i]].sum(axis=1, dtype=int))

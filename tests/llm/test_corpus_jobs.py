@@ -264,6 +264,18 @@ def test_nearest_neighbours_are_found(spark):
     assert vector_search.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_are_found_beside_a_dense_group_of_small_ids(spark):
+    random_rows = np.random.default_rng(4).normal(size=(4000, 24))
+    random_rows[:1000] = random_rows[0] + random_rows[:1000] / 1e6
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(random_rows)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id >= 1000 and vec_id % 50 = 0")).collect()
+    hits = 0
+    for query in range(1000, 4000, 50):
+        distance = ((random_rows - random_rows[query]) ** 2).sum(axis=1)
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(distance)[1:11].tolist()))
+    assert hits >= 0.9 * 600
+
+
 def test_license_notices(spark):
     texts = ["Intro\nReleased under the MIT License.\nEnd", "LICENSED UNDER CC BY-NC 4.0", "She renewed her driving license.", None, "", prose(1, 300)]
     texts += [prose(i, 60) for i in range(200)]
