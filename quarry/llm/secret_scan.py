@@ -24,12 +24,23 @@ WINDOW = 20
 #: Candidates: unbroken strings of at least a window.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: Bits per character that a window must reach, by character class (the first that fits).
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r".", 3.9))
-#: Shapes that look random but are public: UUIDs, words joined by dashes, underscores or slashes, dates in names.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[/_=+-]*([A-Za-z]+|[0-9]{1,8})([/_=+-]+([A-Za-z]+|[0-9]{1,8}))*[/_=+-]*$",
-)
+#: Of random windows, 1 in 100 or fewer stay below those for digits and for letters.
+CLASSES = ((r"^[0-9]+$", 2.4), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.2), (r"^[A-Za-z0-9]+$", 3.7), (r".", 3.9))
+#: Shapes that look random but are public: UUIDs.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",)
+#: Letters, alone or joined by dashes, underscores or slashes, also with dates.  Allowed if the letters look like words.
+JOINED = r"^[/_=+-]*([A-Za-z]+|[0-9]{1,8})([/_=+-]+([A-Za-z]+|[0-9]{1,8}))*[/_=+-]*$"
+#: Pairs of letters that are common in European languages.  They are most pairs in words, and about a fifth in random letters.
+WORD_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra "
+    "ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee "
+    "wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ld mp bl ab ty ei au ue qu"
+).split()
+WORD_PAIR_SHARE = 0.45
+#: With fewer pairs of letters, their share says nothing.
+LEAST_PAIRS = 10
+#: Parts of these are no secrets.
+SEQUENCES = ("abcdefghijklmnopqrstuvwxyz" * 3, "0123456789" * 3, "1234567890" * 3, "9876543210" * 3)
 
 
 def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Column:
@@ -89,11 +100,20 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, step)["peak"]
 
 
+def looks_like_words(value: Column) -> Column:
+    """Whether enough neighbouring letters are pairs that words are made of."""
+    pairs = F.regexp_count(value, F.lit("[A-Za-z](?=[A-Za-z])"))
+    common = F.regexp_count(F.lower(value), F.lit(f"(?={'|'.join(WORD_PAIRS)})"))
+    return (pairs < LEAST_PAIRS) | (common >= WORD_PAIR_SHARE * pairs)
+
+
 def looks_random(value: Column) -> Column:
     """Whether a candidate is too random for its character class and not on the allow list."""
     bare = F.rtrim(value, F.lit("="))
     needed = F.coalesce(*[F.when(bare.rlike(pattern), bits) for pattern, bits in CLASSES])
-    allowed = F.lit(False)
+    allowed = bare.rlike(JOINED) & looks_like_words(bare)
+    for sequence in SEQUENCES:
+        allowed = allowed | F.lit(sequence).contains(F.lower(bare))
     for shape in ALLOWED:
         allowed = allowed | bare.rlike(shape)
     return F.when(allowed, False).otherwise(peak_entropy(bare) >= needed)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -228,6 +229,21 @@ def test_secrets(spark):
                      [("assign", "API_KEY = ======")]]
 
 
+# Keys made up for the test.
+def test_random_letters_and_digits_are_secrets(spark):
+    pick = random.Random(4)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, string.digits]
+    keys = ["".join(pick.choices(a, k=k)) for a in alphabets for k in (20, 22) for _ in range(50)]
+    words = ["internationalization", "getElementsByTagNameFromDocument", "Donaudampfschifffahrtsgesellschaft", "anticonstitutionnellement", "MAXIMUM_CONNECTION_TIMEOUT",
+             string.ascii_letters, string.ascii_uppercase, "01234567890123456789", "0" * 20, "state-of-the-art-2024-methods"]
+    texts = [f"see {x} there" for x in keys + words]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    hits = [[(s.kind, s.value) for s in r.secrets] for r in found]
+    for i in range(0, len(keys), 100):
+        assert sum(h == [("entropy", k)] for h, k in zip(hits[i : i + 100], keys[i : i + 100], strict=True)) >= 97
+    assert hits[len(keys) :] == [[]] * len(words)
+
+
 def test_sliding_entropy(spark):
     value = "abcabcabcabcabcabcabcq7Gd0PzX4sLm9TbV2nRkaaaaaaaaaaaaaaaaaaaaaaa"
     windows = [Counter(value[i : i + 20]) for i in range(len(value) - 19)]
