@@ -259,6 +259,25 @@ def test_shared_passages(spark):
     assert all(80 <= r.start + 3 and r.end <= 153 and r.end - r.start >= 45 for r in found)
 
 
+def test_edited_passages_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CHUNK_ROWS", 3, raising=False)  # so that chunks of common seeds meet
+    rows, kinds = [], [(n, every) for n in (60, 100) for every in (15, 20)]
+    for i in range(160):
+        n, every = kinds[i % 4]
+        passage = prose(1000 + i, n)
+        rows += [(i, f"{prose(2000 + i, 40)} {passage} {prose(3000 + i, 40)}"), (1000 + i, f"{prose(4000 + i, 50)} {edited(passage, every)} {prose(5000 + i, 30)}")]
+    found = {(r.doc_id, r.source_doc_id) for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found & {(1000 + i, i) for i in range(160)}) >= 155
+
+
+def test_passages_of_known_phrases_are_found(spark):
+    words = prose(70, 90).split(" ")
+    phrases = [(i, f"{prose(100 + i, 40)} {' '.join(words[3 * i : 3 * i + 34])} {prose(200 + i, 40)}") for i in range(19)]
+    rows = [*phrases, *((i, f"{prose(i, 40)} {' '.join(words)} {prose(i + 9, 40)}") for i in (50, 60))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert any(r.doc_id == 60 and r.source_doc_id == 50 and r.end - r.start >= 84 for r in found)
+
+
 def test_chains_follow_both_documents():
     assert passages.chains([(0, 100), (10, 110), (20, 5), (21, 121), (300, 401), (310, 411)]) == [[0, 1, 3], [2], [4, 5]]
 
