@@ -74,25 +74,40 @@ def mixing_plan(
 ) -> DataFrame:
     """How each source is taken: its target, copies per document and where sampling stops.
 
-    ``sizes`` has ``doc_id, source, size``.  In the block of ranks in which the
-    target is reached, documents are taken in rank order as long as they still
-    fit; the plan lists those (``last_ids``, at most one block of ``BLOCK_ROWS``
-    expected rows).  A source without words has target 0 and gives no copies.
+    ``sizes`` has ``doc_id, source, size``.  Sampled documents are taken in rank order as
+    long as they still fit.  All of a block's documents fit until the target is reached
+    in one; the plan lists those taken there.  What room is left goes to documents of later
+    blocks that fit it, in the same way, until none does.  ``steps`` has one entry for each
+    such pass.  A source without words has target 0 and gives no copies.
     """
     sources = source_targets(sizes, weights, cap).withColumn(
         "ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     )
     ranked = _ranked(_join_sources(sizes, sources), preference, seed).where("rank is not null")
-    blocks = ranked.groupBy("source", "block").agg(F.sum("size").alias("words"), F.first("ratio").alias("ratio"), F.first("source_size").alias("source_size"))
+    wanted = ((F.col("ratio") - F.floor("ratio")) * F.col("source_size")).alias("room")
+    rooms = [(r["source"], r["room"], -1) for r in sources.select("source", wanted).collect() if r["room"] > 0]
+    kind, steps = sizes.select("source").schema[0].dataType.simpleString(), {}
+    while rooms:
+        open_sources = sizes.sparkSession.createDataFrame(rooms, f"source {kind}, room double, after long")
+        fitting = _join_sources(ranked.select("source", "block", "rank", "doc_id", "size"), open_sources)
+        fitting = fitting.where("block > after and size <= room and (after < 0 or size > 0)")
+        found = {r["source"]: r for r in _filled(fitting).collect()}
+        for source, room, after in rooms:
+            last = found.get(source)
+            steps.setdefault(source, []).append((after, last["last_block"] if last else None, room, last["fitted"]["ids"] if last else []))
+        rooms = [(source, r["fitted"]["room"], r["last_block"]) for source, r in found.items() if r["fitted"]["room"] > 0]
+    step = "array<struct<after:long,last:long,room:double,ids:array<long>>>"
+    return _join_sources(sources, sizes.sparkSession.createDataFrame(list(steps.items()), f"source {kind}, steps {step}"), "left")
+
+
+def _filled(fitting: DataFrame) -> DataFrame:
+    """Per source, the block in which ``room`` is used up, the documents taken there and the room left; none if all fit."""
+    blocks = fitting.groupBy("source", "block").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("block")) - F.col("words")
-    wanted = (F.col("ratio") - F.floor("ratio")) * F.col("source_size")
-    last = (
-        blocks.withColumns({"before": before, "wanted": wanted})
-        .where("before <= wanted and before + words > wanted")
-        .select("source", F.col("block").alias("last_block"), (F.col("wanted") - F.col("before")).alias("room"))
-    )
-    edge = _join_sources(ranked.select("source", "block", "rank", "doc_id", "size"), last).where("block = last_block")
-    start = F.struct(F.first("room").alias("room"), F.array().cast("array<long>").alias("ids"))
+    last = blocks.withColumn("before", before).where("before <= room and before + words > room")
+    last = last.select("source", F.col("block").alias("last_block"), (F.col("room") - F.col("before")).alias("left"))
+    edge = _join_sources(fitting, last).where("block = last_block")
+    start = F.struct(F.first("left").alias("room"), F.array().cast("array<long>").alias("ids"))
     fitted = F.aggregate(
         F.array_sort(F.collect_list(F.struct("rank", "doc_id", "size"))),
         start,
@@ -101,8 +116,7 @@ def mixing_plan(
             F.struct((taken["room"] - doc["size"]).alias("room"), F.array_append(taken["ids"], doc["doc_id"]).alias("ids")),
         ).otherwise(taken),
     )
-    stops = edge.groupBy("source", "last_block").agg(fitted["ids"].alias("last_ids"))
-    return _join_sources(sources, stops, "left")
+    return edge.groupBy("source", "last_block").agg(fitted.alias("fitted"))
 
 
 def _join_sources(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -112,20 +126,23 @@ def _join_sources(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, preference: Column | None = None, seed: int = 7) -> DataFrame:
-    """Add ``copies``: how often the mix takes each row of ``docs`` (``doc_id, source, ...``).
+    """Add ``copies``: how often the mix takes each row of ``docs`` (``doc_id, source, size, ...``).
 
     Use the ``preference`` and ``seed`` the plan was made with.  Rows that repeat a
     ``doc_id`` share its rank and are taken or left together.  Columns of ``docs``
     named like the plan's are replaced by them.
     """
-    sampled = F.when(F.col("last_block").isNull(), F.col("rank").isNotNull()).otherwise(
-        (F.col("block") < F.col("last_block")) | ((F.col("block") == F.col("last_block")) & F.array_contains("last_ids", F.col("doc_id")))
-    )
+    def takes(step: Column) -> Column:
+        fits = (F.col("block") > step["after"]) & (F.col("size") <= step["room"]) & ((step["after"] < 0) | (F.col("size") > 0))
+        within = step["last"].isNull() | (F.col("block") < step["last"])
+        return fits & (within | ((F.col("block") == step["last"]) & F.array_contains(step["ids"], F.col("doc_id"))))
+
+    sampled = F.exists("steps", takes)
     docs = docs.drop(*[c for c in plan.columns if c != "source"])
     return (
         _ranked(_join_sources(docs, plan), preference, seed)
         .withColumn("copies", F.col("copies") + F.coalesce(sampled, F.lit(False)).cast("int"))
-        .drop("ratio", "rank", "block", "last_block", "last_ids", "rows")
+        .drop("ratio", "rank", "block", "steps", "rows")
     )
 
 
@@ -136,6 +153,6 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = 3.0,
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     plan = stored(mixing_plan(sizes, weights, cap, seed=seed), "mix-plan")
-    whole = docs.select("doc_id", "source", F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     taken = with_copies(whole, plan, seed=seed).where("copies > 0")
     return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")

@@ -173,6 +173,15 @@ def test_mix_meets_its_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in taken if r.copies})
 
 
+def test_mix_fills_the_room_that_a_long_document_leaves(spark):
+    for seed in range(3):
+        rows = [(i, "a", 400) for i in range(5000)] + [(5000 + i, "a", 900_000) for i in range(2)] + [(6000, "b", 2_000_000)]
+        sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+        taken = mixing.with_copies(sizes, mixing.mixing_plan(sizes, (1.0, 1.6), seed=seed), seed=seed).where("source = 'a'")
+        words, target = taken.agg(F.sum(F.col("copies") * F.col("size")), F.first("target")).first()
+        assert target - 400 <= words <= target
+
+
 def test_mix_of_nothing(spark, docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
     assert mixing.mixed(docs.where("text is null")).count() == 0
