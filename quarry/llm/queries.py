@@ -7,8 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, exact_dedup, licenses, mixing, near_dedup, passages, quality, secret_scan, url_filter, vector_search
+from quarry.llm import (
+    byte_bpe,
+    collocations,
+    exact_dedup,
+    lexical_search,
+    licenses,
+    mixing,
+    near_dedup,
+    passages,
+    quality,
+    secret_scan,
+    token_counts,
+    url_filter,
+    vector_search,
+)
 from quarry.llm.stored import stored
+from quarry.session import fresh_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -97,3 +112,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs of documents that grant a licence, by family."""
     return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def token_lengths(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens.
+
+    ``cache`` is the folder of counts to use and extend; by default a new one.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counter = token_counts.TokenCounter(spark, path, drops_white_space=True)
+    cache = cache or f"{fresh_work_dir(spark, 'token-counts')}/table"
+    counts = token_counts.token_counts(read_table(spark, root, "documents"), counter, cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
