@@ -13,11 +13,12 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ SPLIT = (
 LOOKAHEAD = 2
 LEAF_CHARS = 4096
 LEAF_BYTES = 8
-#: Strings whose tokens a worker remembers: the latest so many, up to as many before them, and
+#: Strings whose tokens a task remembers: the latest so many, up to as many before them, and
 #: short parts of words; and the longest such string.  All take about 130 MB.
 REMEMBERED, REMEMBERED_PARTS, REMEMBERED_CHARS = 200_000, 150_000, 64
 #: The characters that Unicode calls white space.
@@ -68,7 +69,7 @@ def _join_splits(left: list[str], right: list[str]) -> list[str]:
 
 
 class Vocabulary:
-    """Token ranks, and what a worker remembers of encoding by them."""
+    """Token ranks, and what a task remembers of encoding by them."""
 
     def __init__(self, rank_file: bytes):
         rows = (line.split() for line in rank_file.splitlines() if line)
@@ -146,15 +147,39 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, array("I", packed)))
 
 
-@cache
-def _vocabulary(rank_file: bytes) -> Vocabulary:
-    return Vocabulary(rank_file)
+def _converted(ranks: Broadcast, convert: Callable[[Vocabulary, list], pa.Array], kind: T.DataType, column: Column) -> Column:
+    """Convert ``column`` batch by batch with a vocabulary that lives as long as the task."""
+
+    @F.arrow_udf(kind)
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(ranks.value)
+        for batch in batches:
+            yield convert(vocabulary, batch)
+
+    return converted(column)
+
+
+def _each(function: Callable, values: Iterable) -> pa.Array:
+    return pa.array([None if value is None else function(value) for value in values], pa.binary())
+
+
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    return _each(vocabulary.encode, (text.as_py() for text in texts))
+
+
+def _decoded(vocabulary: Vocabulary, tokens: pa.Array) -> pa.Array:
+    return _each(vocabulary.decode, (ids.as_py() for ids in tokens))
+
+
+def _both_ways(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    tokens = _encoded(vocabulary, texts)
+    return pa.StructArray.from_arrays([tokens, _decoded(vocabulary, tokens)], ["tokens", "decoded"])
 
 
 class ByteBPE:
     """Column functions that encode and decode by a rank file, which every executor gets once.
 
-    ``encode`` maps null to null and an empty text to no tokens; ``decode`` likewise.
+    All map null to null; an empty text has no tokens.
     """
 
     def __init__(self, spark: SparkSession, rank_path: str):
@@ -163,25 +188,16 @@ class ByteBPE:
 
     def encode(self, text: Column) -> Column:
         """Token ids of ``text`` as a binary of little-endian unsigned 32-bit integers."""
-        ranks = self._ranks
-
-        @F.arrow_udf(T.BinaryType())
-        def encoded(texts: pa.Array) -> pa.Array:
-            encode = _vocabulary(ranks.value).encode
-            return pa.array([encode(t.as_py()) if t.is_valid else None for t in texts], pa.binary())
-
-        return encoded(text)
+        return _converted(self._ranks, _encoded, T.BinaryType(), text)
 
     def decode(self, tokens: Column) -> Column:
         """The bytes that the token ids stand for."""
-        ranks = self._ranks
-
-        @F.arrow_udf(T.BinaryType())
-        def decoded(packed: pa.Array) -> pa.Array:
-            decode = _vocabulary(ranks.value).decode
-            return pa.array([decode(p.as_py()) if p.is_valid else None for p in packed], pa.binary())
+        return _converted(self._ranks, _decoded, T.BinaryType(), tokens)
 
-        return decoded(tokens)
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of the ``tokens`` of ``text`` and the bytes ``decoded`` from them, encoding once."""
+        kind = T.StructType().add("tokens", T.BinaryType()).add("decoded", T.BinaryType())
+        return _converted(self._ranks, _both_ways, kind, text)
 
 
 def token_count(tokens: Column) -> Column:

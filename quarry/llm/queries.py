@@ -89,12 +89,12 @@ def rank_file() -> str:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of the token ids and of the text decoded from them."""
     coder = byte_bpe.ByteBPE(spark, rank_file())
-    docs = read_table(spark, root, "documents").select("doc_id", coder.encode(F.coalesce("text", F.lit(""))).alias("tokens"))
+    docs = read_table(spark, root, "documents").select("doc_id", coder.encode_and_decode(F.coalesce("text", F.lit(""))).alias("coded"))
     return docs.select(
         "doc_id",
-        byte_bpe.token_count(F.col("tokens")).alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(coder.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+        byte_bpe.token_count(F.col("coded.tokens")).alias("n_tokens"),
+        F.sha2("coded.tokens", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

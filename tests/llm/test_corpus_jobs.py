@@ -144,7 +144,13 @@ def test_bytes_are_encoded_as_the_tokenizer_library_does(monkeypatch):
 def test_encoding_and_decoding_columns(spark, docs, rows):
     coder = byte_bpe.ByteBPE(spark, rank_file())
     found = docs.select("doc_id", coder.encode(F.col("text")).alias("t")).select("doc_id", coder.decode(F.col("t")).alias("b"))
-    assert {r.doc_id: r.b and bytes(r.b) for r in found.collect()} == {r[0]: r[1] if r[1] is None else r[1].encode() for r in rows}
+    texts = {r[0]: r[1] if r[1] is None else r[1].encode() for r in rows}
+    assert {r.doc_id: r.b and bytes(r.b) for r in found.collect()} == texts
+    both = docs.select("doc_id", coder.encode_and_decode(F.coalesce("text", F.lit(""))).alias("c"))
+    plan = both.select("doc_id", F.sha2("c.tokens", 256), F.sha2("c.decoded", 256))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("converted(") == 1
+    assert {r.doc_id: bytes(r.c.decoded) for r in both.collect()} == {i: t or b"" for i, t in texts.items()}
+    assert both.limit(0).count() == 0
 
 
 def test_mix_meets_its_targets(spark):
