@@ -41,12 +41,12 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Token ids of every document, and whether they decode to its text."""
     coder = byte_bpe.ByteBPE(spark, rank_file())
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "source", "text", coder.encode(text).alias("tokens")).select(
+    return docs.select("doc_id", "source", "text", coder.encode_and_decode(text).alias("coded")).select(
         "doc_id",
         "source",
-        byte_bpe.token_count(F.col("tokens")).alias("n_tokens"),
-        "tokens",
-        (coder.decode(F.col("tokens")) == text.cast("binary")).alias("decodes"),
+        byte_bpe.token_count(F.col("coded.tokens")).alias("n_tokens"),
+        "coded.tokens",
+        (F.col("coded.decoded") == text.cast("binary")).alias("decodes"),
     )
 
 
