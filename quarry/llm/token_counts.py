@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ COMMON = 1000
 Encoder = Callable[[list[str]], list[int]]
 
 
+@lru_cache(maxsize=1)  # the libraries do not give all memory back, so a worker loads a tokenizer once
 def library_encoder(name: str, data: bytes) -> Encoder:
     """Token counts of texts by a tokenizer file: SentencePiece for ``.model``, else a JSON tokenizer."""
     if name.endswith(".model"):
