@@ -227,7 +227,7 @@ def stream_job(spark: SparkSession, args) -> None:
     from quarry.functions.lines import lf_segment_count, text_line_count
     from quarry.operators import messages as msg_ops
     from quarry.sources.topics import subscribe
-    from quarry.streaming.bars import stream_anomalies
+    from quarry.streaming.bars import start_bar_alerts
     from quarry.streaming.runner import StreamPaths, start_append, start_snapshots
 
     paths = StreamPaths(output=f"{args.output.rstrip('/')}/result", checkpoint=f"{args.output.rstrip('/')}/_checkpoints")
@@ -292,8 +292,7 @@ def stream_job(spark: SparkSession, args) -> None:
     elif args.kind in ("window-anomalies", "latest-anomalies"):
         bars = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
         emit = "window" if args.kind == "window-anomalies" else "latest"
-        query = start_append(stream_anomalies(bars, emit=emit), paths, trigger=trigger, interval=interval,
-                             partition_by=["kind"])
+        query = start_bar_alerts(bars, paths, emit, trigger=trigger, interval=interval)
     else:
         raise SystemExit(f"unknown stream {args.kind}")
     query.awaitTermination()

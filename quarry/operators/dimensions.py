@@ -15,7 +15,7 @@ versions across tasks with its skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import parse_dmy
@@ -128,3 +128,65 @@ def version_problems(raw: DataFrame, start_col: str = "start_text", end_col: str
         lambda x: x.isNotNull(),
     )
     return checked.select("sno", "pid", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+def _month_number(day: Column) -> Column:
+    """The first month that begins on or after ``day``, counted from January 1970."""
+    return 12 * (F.year(day) - 1970) + F.month(day) - 1 + (F.dayofmonth(day) > 1).cast("int")
+
+
+def monthly_headcount(history: DataFrame) -> DataFrame:
+    """``month, description, people``: who holds each description on the first day of every month.
+
+    A version holds from its start up to, not including, its end.  The months reach from
+    the earliest to the latest start.  Overlapping versions of one person and description
+    are merged, so that adding a person at the start of each merged span and taking them
+    away at its end counts everyone once.
+    """
+    started = history.where("start_date is not null")
+    first, last = started.agg(F.min(_month_number(F.col("start_date"))), F.max(_month_number(F.date_add("start_date", 1)) - 1)).first()
+    if first is None:
+        first, last = 0, -1
+    spans = started.select(
+        "pid", "description", _month_number(F.col("start_date")).alias("begin"),
+        F.least(F.coalesce(_month_number(F.col("end_date")), F.lit(last + 1)), F.lit(last + 1)).alias("end"),
+    )
+    # A person and description keep at most a row per month, however many versions they have.
+    spans = spans.where("begin < end").groupBy("pid", "description", "begin").agg(F.max("end").alias("end"))
+    before = Window.partitionBy("pid", "description").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(before), F.col("begin"))
+    spans = spans.select("description", F.greatest("begin", covered).alias("begin"), "end").where("begin < end")
+    changes = spans.select("description", F.inline(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("people")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("people")),
+    ))).groupBy("description", "at").agg(F.sum("people").alias("people"))
+    by_description = Window.partitionBy("description").orderBy("at")
+    held = changes.select(
+        "description", "at", F.sum("people").over(by_description).alias("people"),
+        (F.lead("at").over(by_description) - 1).alias("until"),
+    ).where("people > 0")
+    months = held.select("description", "people", F.explode(F.sequence("at", "until")).alias("month"))
+    return months.select(F.add_months(F.lit("1970-01-01").cast("date"), F.col("month")).alias("month"), "description", "people")
+
+
+def history_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``sno, pid, change, changed_columns`` of every version that differs between two loaded exports.
+
+    ``added`` and ``removed`` versions are in one export only; ``closed`` ones have lost
+    their open end; any other difference is ``changed``.  Repeated rows count once.
+    """
+    old, new = (side.dropDuplicates(["sno"]).select(F.struct(*VERSION_COLUMNS).alias(name)) for side, name in ((old, "old"), (new, "new")))
+    both = old.join(new, F.col("old.sno") == F.col("new.sno"), "full")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in VERSION_COLUMNS[1:]]
+    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    both = both.withColumn("changed_columns", F.when(in_both, F.array_compact(F.array(*differs))))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old.end_date").isNull() & F.col("new.end_date").isNotNull(), "closed")
+        .otherwise("changed")
+    )
+    return both.where(~in_both | (F.size("changed_columns") > 0)).select(
+        F.coalesce("new.sno", "old.sno").alias("sno"),
+        F.when(F.col("new").isNotNull(), F.col("new.pid")).otherwise(F.col("old.pid")).alias("pid"),
+        change.alias("change"), "changed_columns",
+    )

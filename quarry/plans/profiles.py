@@ -154,3 +154,49 @@ def profile_merge_batches(spark: SparkSession, root: str) -> DataFrame:
     """History after applying every incoming load in order."""
     state = fresh_work_dir(spark, "profile-loads")
     return merge_in_loads(spark, _current(spark, root), read_table(spark, root, "profile_updates"), state)
+
+
+PROFILE_MONTHLY_HEADCOUNT_SQL = f"""
+WITH {_LOADED_SQL},
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)) AS DATE) AS month,
+         min(start_date) AS earliest
+  FROM cur)
+SELECT month, description, count(DISTINCT pid) AS people
+FROM months JOIN cur ON start_date <= month AND (end_date IS NULL OR end_date > month)
+WHERE month >= earliest GROUP BY 1, 2
+"""
+
+PROFILE_HISTORY_DIFF_SQL = """
+WITH loaded AS (
+  SELECT DISTINCT later, sno, pid, name, description,
+         CASE WHEN regexp_full_match(start_text, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+              THEN CAST(try_strptime(start_text, '%d-%m-%Y') AS DATE) END AS start_date,
+         CASE WHEN regexp_full_match(end_text, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+              THEN CAST(try_strptime(end_text, '%d-%m-%Y') AS DATE) END AS end_date
+  FROM (SELECT false AS later, * FROM profile_history UNION ALL SELECT true AS later, * FROM profile_history_later)),
+o AS (SELECT * FROM loaded WHERE NOT later), n AS (SELECT * FROM loaded WHERE later),
+d AS (
+  SELECT coalesce(n.sno, o.sno) AS sno, CASE WHEN n.sno IS NULL THEN o.pid ELSE n.pid END AS pid,
+         CASE WHEN o.sno IS NULL THEN 'added' WHEN n.sno IS NULL THEN 'removed'
+              WHEN o.end_date IS NULL AND n.end_date IS NOT NULL THEN 'closed' ELSE 'changed' END AS change,
+         CASE WHEN o.sno IS NOT NULL AND n.sno IS NOT NULL THEN list_filter([
+           CASE WHEN o.pid IS DISTINCT FROM n.pid THEN 'pid' END,
+           CASE WHEN o.name IS DISTINCT FROM n.name THEN 'name' END,
+           CASE WHEN o.description IS DISTINCT FROM n.description THEN 'description' END,
+           CASE WHEN o.start_date IS DISTINCT FROM n.start_date THEN 'start_date' END,
+           CASE WHEN o.end_date IS DISTINCT FROM n.end_date THEN 'end_date' END], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM o FULL JOIN n ON o.sno = n.sno)
+SELECT * FROM d WHERE changed_columns IS NULL OR len(changed_columns) > 0
+"""
+
+
+def profile_monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """People per description on the first day of every month."""
+    return dims.monthly_headcount(dims.load_history(read_table(spark, root, "profile_history")))
+
+
+def profile_history_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Versions added, removed, closed or changed between two exports of the dimension."""
+    old, new = (dims.load_history(read_table(spark, root, name)) for name in ("profile_history", "profile_history_later"))
+    return dims.history_diff(old, new)

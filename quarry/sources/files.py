@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (``file:/...``, ``hdfs://...``) as scans report it."""
@@ -130,6 +132,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
+#: A listing task of a very wide tree takes about so many folders.
+FOLDERS_PER_TASK = 1000
 LISTING_SCHEMA = "path string, length bigint, modificationTime timestamp_ntz"
 
 
@@ -149,55 +153,49 @@ def _arrow_fs(root: str):
 def list_files(spark: SparkSession, root: str, glob: str | None = None, include_hidden: bool = False) -> DataFrame:
     """Every file below ``root`` with its size and time, zero-byte files included.
 
-    The driver lists only the first level; each sub-folder is then listed
-    recursively by an executor task, so the listing of a large tree is spread
-    over the cluster.  ``glob`` is matched case-sensitively against base names;
+    The tree is listed level by level: each round lists the folders that the round
+    before found, one folder at a time and spread over the cluster, whatever the
+    shape of the tree.  ``glob`` is matched case-sensitively against base names;
     names starting with ``_`` or ``.`` (files or folders) are skipped unless
     ``include_hidden``.  Paths are given relative to ``root``, starting with ``/``.
     """
     import fnmatch
 
-    import pandas as pd
+    import pyarrow as pa
     import pyarrow.fs as pafs
 
-    fs, base = _arrow_fs(root)
-    base = base.rstrip("/")
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-
-    def keep(name: str) -> bool:
-        return (include_hidden or not _is_hidden(name)) and (glob is None or fnmatch.fnmatchcase(name, glob))
-
-    def row(info) -> tuple:
-        # Whole microseconds, the precision of Spark timestamps.
-        mtime = pd.Timestamp(info.mtime_ns // 1000, unit="us").to_pydatetime() if info.mtime_ns is not None else None
-        return (info.path[len(base):], info.size, mtime)
-
-    top_files = [row(i) for i in top if i.type == pafs.FileType.File and keep(i.base_name)]
-    folders = [i.path for i in top if i.type == pafs.FileType.Directory and (include_hidden or not _is_hidden(i.base_name))]
+    def keep(info) -> bool:
+        if not include_hidden and _is_hidden(info.base_name):
+            return False
+        return info.type == pafs.FileType.Directory or glob is None or fnmatch.fnmatchcase(info.base_name, glob)
 
     def list_folders(batches):
+        fs, base = _arrow_fs(root)
+        base = base.rstrip("/")
         for batch in batches:
-            rows = []
-            for folder in batch["folder"]:
-                task_fs, _ = _arrow_fs(root)
-                for info in task_fs.get_file_info(pafs.FileSelector(folder, recursive=True)):
-                    if info.type != pafs.FileType.File:
-                        continue
-                    rel_parts = info.path[len(base) + 1:].split("/")
-                    if not include_hidden and any(_is_hidden(p) for p in rel_parts):
-                        continue
-                    if keep(info.base_name):
-                        rows.append(row(info))
-            frame = pd.DataFrame(rows, columns=["path", "length", "modificationTime"])
-            frame["modificationTime"] = frame["modificationTime"].astype("datetime64[us]")
-            yield frame
-
-    listed = spark.createDataFrame(top_files, LISTING_SCHEMA)
-    if folders:
-        fanned = spark.createDataFrame([(f,) for f in folders], "folder string")
-        fanned = fanned.repartition(min(len(folders), spark.sparkContext.defaultParallelism))
-        listed = listed.unionByName(fanned.mapInPandas(list_folders, LISTING_SCHEMA))
-    return listed
+            for folder in batch["path"].to_pylist():
+                found = [i for i in fs.get_file_info(pafs.FileSelector(base + folder, recursive=False)) if keep(i)]
+                # Whole microseconds, the precision of Spark timestamps.
+                times = [None if i.mtime_ns is None else i.mtime_ns // 1000 for i in found]
+                columns = [
+                    pa.array([i.path[len(base):] for i in found], pa.string()),
+                    pa.array([i.size for i in found], pa.int64()),
+                    pa.array(times, pa.timestamp("us")),
+                    pa.array([i.type == pafs.FileType.Directory for i in found], pa.bool_()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "length", "modificationTime", "is_folder"])
+
+    ensure_checkpoint_dir(spark)
+    folders, n_folders = spark.createDataFrame([("",)], "path string"), 1
+    files = spark.createDataFrame([], LISTING_SCHEMA)
+    while n_folders:
+        tasks = min(n_folders, max(spark.sparkContext.defaultParallelism, n_folders // FOLDERS_PER_TASK))
+        # Listed once: later rounds and the result read what is kept.
+        level = folders.repartition(tasks).mapInArrow(list_folders, LISTING_SCHEMA + ", is_folder boolean").checkpoint()
+        files = files.unionByName(level.where("not is_folder").drop("is_folder"))
+        folders = level.where("is_folder").select("path")
+        n_folders = folders.count()
+    return files
 
 
 def fetch_objects(requests: DataFrame, mount: str, folder: str, path_col: str = "path") -> DataFrame:

@@ -1,30 +1,30 @@
 """Sliding-window bar anomalies computed incrementally over a stream of bars.
 
-Spark has no row-count windows on streams, so each series (file) keeps its
-last ``n - 1`` bars and the highest position taken so far as state in
-``applyInPandasWithState``.  Within a micro-batch a series' rows are taken in
-position order; a row whose position is not above the highest taken is late:
-it goes to the late output and leaves the state alone.
-
-State per series is bounded (``n - 1`` bars), so state size grows with the
-number of series, not with their length.  A micro-batch's rows of one series
-are processed in one task; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``
-on the source bound that work.
+Spark has no row-count windows on streams, so each micro-batch is put behind the last
+``n - 1`` bars of every series and goes through the chunked windows of the batch query,
+which spread a single long series over many tasks.  The last bars are kept as a table
+per micro-batch: a replayed one starts from the same bars and replaces its own output,
+so every bar is tested exactly once.
+
+Within a series positions must rise from one micro-batch to the next.  A row whose
+position is not above all earlier ones, or repeats one, is late: it goes to the late
+output and changes nothing else.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.bars import PRICE_THRESHOLD, VOLUME_FACTOR, WINDOW_BARS, bar_values
+from quarry.operators.bars import BAR_FIELDS, PRICE_THRESHOLD, VOLUME_FACTOR, WINDOW_BARS, bar_values, latest_anomalies, window_anomalies
+from quarry.streaming.runner import StreamPaths, start_batches
 
 VALUE_FIELDS = ["open", "high", "low", "close"]
 
-STATE_SCHEMA = "max_line long, lines array<long>, closes array<double>, volumes array<double>, bars array<string>"
+#: Up to so many held bars, the last position of every series is sent to all executors.
+SMALL_HELD = 1_000_000
+HELD_SCHEMA = "file_path string, line_no long, open double, high double, low double, close double, volume long"
 
 OUTPUT_SCHEMA = (
     "kind string, company string, file_path string, emit_line_no long, line_no long, open double, high double, "
@@ -32,138 +32,77 @@ OUTPUT_SCHEMA = (
     "is_anomaly boolean"
 )
 
-OUTPUT_COLUMNS = [f.split(" ")[0] for f in OUTPUT_SCHEMA.split(", ")]
 
-# What the stateful step returns: a bar's own values pass through it as text, because
-# pandas would turn NaN into NULL and round long volumes.
-STEP_SCHEMA = (
-    "kind string, company string, file_path string, emit_line_no long, line_no long, bar string, "
-    "avg_volume double, last_close double, A1 boolean, A2 boolean"
-)
-STEP_COLUMNS = [f.split(" ")[0] for f in STEP_SCHEMA.split(", ")]
-CARRIED = ["line_no", "close", "volume", "bar"]
-
-
-def _window_view(values: np.ndarray, n: int, pad) -> np.ndarray:
-    padded = np.concatenate([np.full(n - 1, pad, dtype=values.dtype), values])
-    return np.lib.stride_tricks.sliding_window_view(padded, n)
-
-
-def _detect(
-    company: str,
-    file_path: str,
-    frame: pd.DataFrame,
-    n_prev: int,
-    n: int,
-    emit: str,
-    price_threshold: float,
-    volume_factor: float,
-) -> pd.DataFrame:
-    """Alerts for the rows of ``frame`` after its first ``n_prev`` (those are carried state)."""
-    lines = frame["line_no"].to_numpy(dtype=np.int64)
-    valid = _window_view(np.ones(len(lines), dtype=bool), n, False)[n_prev:]
-    close_w = _window_view(frame["close"].to_numpy(dtype=np.float64), n, np.nan)[n_prev:]
-    vol_w = _window_view(frame["volume"].to_numpy(dtype=np.float64), n, np.nan)[n_prev:]
-    vol_ok = ~np.isnan(vol_w)
-    vol_n = vol_ok.sum(axis=1)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        avg = np.where(vol_n > 0, np.where(vol_ok, vol_w, 0.0).sum(axis=1) / np.maximum(vol_n, 1), np.nan)
-        close_ok = ~np.isnan(close_w)
-        last_close = np.where(close_ok.any(axis=1), np.where(close_ok, close_w, -np.inf).max(axis=1), np.nan)
-        m = last_close[:, None]
-        a1 = (np.abs(close_w - m) / m > price_threshold) & (m != 0) & close_ok & ~np.isnan(m)
-        a2 = vol_w > (avg[:, None] * volume_factor)
-    keep = valid & (a1 | a2)
+def advance(
+    held: DataFrame,
+    batch: DataFrame,
+    n: int = WINDOW_BARS,
+    emit: str = "window",
+    price_threshold: float = PRICE_THRESHOLD,
+    volume_factor: float = VOLUME_FACTOR,
+) -> tuple[DataFrame, DataFrame]:
+    """Alerts and late rows (``OUTPUT_SCHEMA``) of new bars, and the bars to hold for the next ones.
+
+    ``held`` has the last bars of every series seen so far, in ``HELD_SCHEMA``.
+    """
+    keys = ["file_path", "line_no"]
+    values = [F.first(c).alias(c) for c in BAR_FIELDS if c not in keys]
+    arrived = batch.groupBy(*keys).agg(*values, F.count("*").alias("copies"))
+    last = held.groupBy("file_path").agg(F.max("line_no").alias("last_line"))
+    if held.count() <= SMALL_HELD:  # else a join by series, which splits long ones
+        last = F.broadcast(last)
+    new = F.coalesce(F.col("line_no") > F.col("last_line"), F.lit(True))
+    arrived = arrived.join(last, "file_path", "left").withColumn("new", new)
+    bars = held.withColumn("new", F.lit(False)).unionByName(arrived.where("new").select(*held.columns, "new"))
+
+    test = window_anomalies if emit == "window" else latest_anomalies
+    alerts = test(bars, n=n, price_threshold=price_threshold, volume_factor=volume_factor, keep=("new",))
+    alerts = alerts.where("new")  # held bars were tested when they arrived
     if emit == "latest":
-        keep[:, :-1] = False
-    rows, cols = np.nonzero(keep)
-    tested = n_prev + rows - (n - 1) + cols
-    return pd.DataFrame(
-        {
-            "kind": "alert",
-            "company": company,
-            "file_path": file_path,
-            "emit_line_no": lines[n_prev + rows],
-            "line_no": lines[tested],
-            "bar": frame["bar"].to_numpy(dtype=object)[tested],
-            "avg_volume": avg[rows],
-            "last_close": last_close[rows],
-            "A1": a1[rows, cols],
-            "A2": a2[rows, cols],
-        }
+        alerts = alerts.withColumn("emit_line_no", F.col("line_no"))
+    surplus = F.array_repeat(F.lit("late"), (F.col("copies") - F.col("new").cast("int")).cast("int"))
+    late = bar_values(arrived).withColumn("kind", F.explode(surplus))
+    output = alerts.withColumn("kind", F.lit("alert")).drop("new").unionByName(
+        late.select("kind", "company", "file_path", *BAR_FIELDS), allowMissingColumns=True
     )
+    newest = F.row_number().over(Window.partitionBy("file_path").orderBy(F.desc("line_no")))
+    keep = bars.withColumn("_newest", newest).where(F.col("_newest") <= max(n - 1, 1)).drop("_newest", "new")
+    return output.select(*[field.split(" ")[0] for field in OUTPUT_SCHEMA.split(", ")]), keep
 
 
-def _step_function(n: int, emit: str, price_threshold: float, volume_factor: float):
-    def step(key, batches, state):
-        (file_path,) = key
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values("line_no", kind="stable").reset_index(drop=True)
-        if state.exists:
-            max_line, *carried = state.get
-            prev = pd.DataFrame(dict(zip(CARRIED, carried, strict=True)))
-        else:
-            max_line, prev = None, frame.iloc[0:0][CARRIED]
-        line_nos = frame["line_no"].to_numpy(dtype=np.int64)
-        first_of_run = np.ones(len(line_nos), dtype=bool)
-        first_of_run[1:] = line_nos[1:] != line_nos[:-1]
-        taken = first_of_run if max_line is None else first_of_run & (line_nos > max_line)
-        late = frame[~taken]
-        if len(late):
-            yield late.assign(kind="late", file_path=file_path).reindex(columns=STEP_COLUMNS)
-        new_rows = frame[taken][CARRIED]
-        if len(new_rows):
-            full = pd.concat([prev, new_rows], ignore_index=True) if len(prev) else new_rows.reset_index(drop=True)
-            alerts = _detect(
-                frame["company"].iloc[0], file_path, full, len(prev), n, emit, price_threshold, volume_factor
-            )
-            if len(alerts):
-                yield alerts
-            tail = full.iloc[-(n - 1):] if n > 1 else full.iloc[0:0]
-            state.update(
-                (
-                    int(new_rows["line_no"].max()),
-                    tail["line_no"].astype("int64").tolist(),
-                    *[[None if pd.isna(x) else float(x) for x in tail[f]] for f in ("close", "volume")],
-                    tail["bar"].tolist(),
-                )
-            )
-
-    return step
-
-
-def stream_anomalies(
+def start_bar_alerts(
     bars: DataFrame,
-    n: int = WINDOW_BARS,
+    paths: StreamPaths,
     emit: str = "window",
+    n: int = WINDOW_BARS,
     price_threshold: float = PRICE_THRESHOLD,
     volume_factor: float = VOLUME_FACTOR,
-) -> DataFrame:
-    """Streaming anomaly detection: alert rows (``kind = 'alert'``) and late rows (``'late'``).
+    trigger: str | None = "availableNow",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write alerts (``kind = 'alert'``) and late rows (``'late'``) of a stream of bars, a folder per micro-batch.
 
     ``emit = 'window'`` re-tests every bar of the window at each arrival;
-    ``emit = 'latest'`` tests only the arriving bar.  Run in append mode.
+    ``emit = 'latest'`` tests only the arriving bar.
     """
     if emit not in ("window", "latest"):
         raise ValueError("emit must be 'window' or 'latest'")
-    own = {**dict.fromkeys(VALUE_FIELDS, "double"), "volume": "bigint"}
-    bar = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in own])
-    values = bar_values(bars).select(
-        "file_path", "company", "line_no", "close", F.col("volume").cast("double").alias("volume"), bar.alias("bar")
-    )
-    found = values.groupBy("file_path").applyInPandasWithState(
-        _step_function(n, emit, price_threshold, volume_factor),
-        STEP_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    fields = F.split("bar", r"\|", -1)
-    return found.select(
-        "*",
-        *[fields[i].try_cast(kind).alias(c) for i, (c, kind) in enumerate(own.items())],
-        (F.col("A1") | F.col("A2")).alias("is_anomaly"),
-    ).select(*OUTPUT_COLUMNS)
+
+    def held_after(epoch_id: int) -> str:
+        # A micro-batch starts only once the one before is complete, so two tables in turn are enough.
+        return f"{paths.checkpoint}-bars/{epoch_id % 2}"
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        held = spark.createDataFrame([], HELD_SCHEMA)
+        if epoch_id:
+            held = spark.read.schema(HELD_SCHEMA).parquet(held_after(epoch_id - 1))
+        output, keep = advance(held, batch, n, emit, price_threshold, volume_factor)
+        output.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+        keep.write.mode("overwrite").parquet(held_after(epoch_id))
+        batch.unpersist()
+
+    return start_batches(bars, paths, handle, trigger=trigger, interval=interval)
 
 
 def alerts_of(output: DataFrame, emit: str = "window") -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import bars as ops
 from quarry.plans import bars as q
@@ -127,8 +128,8 @@ def _split_table(spark, root, target, parts):
 def test_stream_cut_and_restart_equal_batch(spark, data_dir, tmp_path, emit):
     import time
 
-    from quarry.streaming.runner import StreamPaths, drain, read_output
-    from quarry.streaming.bars import alerts_of
+    from quarry.streaming.bars import OUTPUT_SCHEMA, alerts_of, start_bar_alerts
+    from quarry.streaming.runner import StreamPaths, drain, read_batches
 
     root = os.path.join(data_dir, "odd")
     src = str(tmp_path / "bars")
@@ -140,20 +141,48 @@ def test_stream_cut_and_restart_equal_batch(spark, data_dir, tmp_path, emit):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
 
     # First run stops after two files; the second resumes from the checkpoint.
-    query = q.run_bar_stream(spark, stream(), paths, emit, trigger=None)
+    query = start_bar_alerts(stream(), paths, emit, trigger=None)
     while len(query.recentProgress) < 2:
         time.sleep(0.5)
     query.stop()
-    drain(q.run_bar_stream(spark, stream(), paths, emit))
-    got = sorted(map(tuple, alerts_of(read_output(spark, paths), emit).collect()), key=repr)
+    drain(start_bar_alerts(stream(), paths, emit))
+    got = sorted(map(tuple, alerts_of(read_batches(spark, paths, OUTPUT_SCHEMA), emit).collect()), key=repr)
     bars = read_table(spark, root, "price_bars")
     batch = ops.window_anomalies(bars) if emit == "window" else ops.latest_anomalies(bars)
     want = sorted(map(tuple, batch.collect()), key=repr)
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-9) for x, y in zip(a, b)), (a, b)
-    late = read_output(spark, paths).where("kind = 'late'").count()
-    assert late > 0  # the repeated rows of the table arrive as late rows
+    late = read_batches(spark, paths, OUTPUT_SCHEMA).where("kind = 'late'").count()
+    assert late == bars.count() - bars.select("file_path", "line_no").distinct().count() > 0  # the repeated rows
+
+
+def test_late_bars_change_nothing(spark):
+    from quarry.streaming.bars import HELD_SCHEMA, advance
+
+    def bars(*lines):
+        return spark.createDataFrame([("a_1.csv", i, 1.0, 1.0, 1.0, 1.0 + i, i) for i in lines], HELD_SCHEMA)
+
+    _, held = advance(bars(), bars(1, 2, 3, 5), n=3)
+    assert sorted(r.line_no for r in held.collect()) == [3, 5]
+    output, held = advance(held, bars(2, 4, 5, 6, 6), n=3)
+    assert sorted(r.line_no for r in output.where("kind = 'late'").collect()) == [2, 4, 5, 6]
+    expected = ops.window_anomalies(bars(1, 2, 3, 5, 6), n=3).where("emit_line_no = 6").select("line_no", "avg_volume")
+    assert sorted(output.where("kind = 'alert'").select("line_no", "avg_volume").collect()) == sorted(expected.collect())
+    assert sorted(r.line_no for r in held.collect()) == [5, 6]
+
+
+def test_one_series_spreads_over_many_tasks(spark, tmp_path):
+    from quarry.streaming.bars import HELD_SCHEMA, advance
+
+    bars = spark.range(1, 5000).selectExpr("'a_1.csv' as file_path", "id * 3000 as line_no", *[f"1.0D as {c}" for c in ("open", "high", "low", "close")], "id as volume")
+    output, _ = advance(spark.createDataFrame([], HELD_SCHEMA), bars)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so little data would end in one task
+    try:
+        output.write.parquet(str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.parquet(str(tmp_path / "out")).groupBy(F.input_file_name()).count().count() > 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -168,3 +197,9 @@ def test_gap_report_across_chunks(spark):
     for span in (1, 4, 100):
         got = sorted(tuple(r) for r in ops.position_gaps(bars, chunk_span=span).collect())
         assert got == [("f_1.csv", 2, 5, 2), ("f_1.csv", 7, 20, 12), ("f_1.csv", 21, 40, 18), ("g.csv", 3, 9, 5)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_rollup_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(q.bar_daily_rollup(spark, root), q.BAR_DAILY_ROLLUP_SQL, root)

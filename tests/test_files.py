@@ -112,3 +112,33 @@ def test_file_listing_keeps_every_object(spark, tmp_path):
     got = sorted(r.path for r in file_listing(spark, str(tmp_path / "p")).collect())
     base = qualified(spark, str(tmp_path / "p"))
     assert got == [base + "/_notes_1.txt", base + "/x/a.jpg"]
+
+
+def test_listing_spreads_one_deep_tree(spark, tmp_path):
+    for i in range(12):
+        folder = tmp_path / "top" / f"a{i % 3}" / f"b{i}"
+        folder.mkdir(parents=True)
+        (folder / f"f{i}.txt").write_bytes(b"x" * i)
+    (tmp_path / "top" / "_hidden").mkdir()
+    (tmp_path / "top" / "_hidden" / "f.txt").write_bytes(b"")
+    listed = list_files(spark, str(tmp_path))
+    assert {(r.path, r.length) for r in listed.collect()} == {(f"/top/a{i % 3}/b{i}/f{i}.txt", i) for i in range(12)}
+    assert max(len(part) for part in listed.rdd.glom().collect()) < 12 / 2
+    assert list_files(spark, str(tmp_path), include_hidden=True).count() == 13
+    (tmp_path / "empty").mkdir()
+    assert list_files(spark, str(tmp_path / "empty")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciliation_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same(q.stored_file_reconciliation(spark, root), q.STORED_FILE_RECONCILIATION_SQL, root)
+
+
+def test_reconciliation_cases(spark):
+    store = spark.createDataFrame([(f"/data/b/{name}",) for name in "acde"], "path string")
+    rows = [("a", "finalized", 1), ("a", "deleted", 1), ("b", "finalized", 2), ("b", "finalized", 2), ("c", "finalized", 3),
+            ("d", "metadataUpdated", 4), ("f", "deleted", 9), ("e", "deleted", 1), ("e", "finalized", 2)]
+    events = spark.createDataFrame([(f"object.{kind}", "b", name, at) for name, kind, at in rows], "event_type string, bucket string, name string, updated int")
+    found = {(r.path[-1], r.issue, r.last_event_at) for r in ops.reconcile(store, events).collect()}
+    assert found == {("a", "deleted_but_stored", 1), ("b", "missing", 2), ("d", "unannounced", None)}

@@ -14,6 +14,8 @@ CASES = [
     (q.profile_scd2_merge_open_only, q.PROFILE_SCD2_MERGE_OPEN_ONLY_SQL),
     (q.profile_current_versions, q.PROFILE_CURRENT_VERSIONS_SQL),
     (q.profile_dimension_validation, q.PROFILE_DIMENSION_VALIDATION_SQL),
+    (q.profile_monthly_headcount, q.PROFILE_MONTHLY_HEADCOUNT_SQL),
+    (q.profile_history_diff, q.PROFILE_HISTORY_DIFF_SQL),
 ]
 
 
@@ -107,3 +109,27 @@ def test_merge_into_distinct_equals_full_merge(spark, data_dir, only_open):
     want = sorted((tuple(r) for r in dims.scd2_merge(history, load, only_open=only_open).collect()), key=repr)
     got = sorted((tuple(r) for r in dims.merge_into_distinct(history, load, only_open=only_open).collect()), key=repr)
     assert got == want
+
+
+def test_headcount_counts_overlapping_versions_once(spark):
+    rows = [
+        (1, 1, "A", "degree", D(2020, 1, 1), D(2020, 4, 1)),
+        (2, 1, "A", "degree", D(2020, 2, 15), D(2020, 3, 1)),  # inside the first
+        (3, 1, "A", "degree", D(2020, 4, 1), D(2020, 4, 20)),  # goes on from the first
+        (4, 2, "B", "degree", D(2020, 2, 2), None),
+        (5, 3, "C", "degree", D(2020, 2, 2), D(2020, 2, 28)),  # holds on no first day
+        (6, 4, "D", "Degree", D(2020, 5, 7), D(2020, 5, 1)),  # ends before it starts
+        (7, 5, "E", "degree", None, None),
+    ]
+    found = dims.monthly_headcount(spark.createDataFrame(rows + rows[:1], SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [(D(2020, m, 1), "degree", n) for m, n in ((1, 1), (2, 1), (3, 2), (4, 2), (5, 1))]
+    assert dims.monthly_headcount(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_swapping_exports_swaps_added_and_removed(spark, sf001):
+    from quarry.sources.tables import read_table
+
+    old, new = (dims.load_history(read_table(spark, sf001, name)) for name in ("profile_history", "profile_history_later"))
+    there, back = (dims.history_diff(*sides) for sides in ((old, new), (new, old)))
+    assert there.where("change = 'added'").count() == back.where("change = 'removed'").count() > 0
+    assert dims.history_diff(old, old).count() == 0
