@@ -175,8 +175,10 @@ def photo_catalog(spark: SparkSession, args) -> None:
 
 def _image_model(spark: SparkSession, args, images: DataFrame):
     """The given network with its labels, or centroids fitted on the labelled images."""
-    from quarry.operators.images import OnnxModel, fit_centroid_model
+    from quarry.operators.images import LayeredNetwork, OnnxModel, fit_centroid_model
 
+    if args.network:
+        return LayeredNetwork(spark.read.parquet(args.network))
     if not args.onnx_model:
         return fit_centroid_model(images)
     return OnnxModel(args.onnx_model, [r.value for r in spark.read.text(args.labels).collect()])
@@ -222,6 +224,32 @@ def announce_objects(spark: SparkSession, args) -> None:
     )
 
 
+def announce_arrivals(spark: SparkSession, args) -> None:
+    """Announce every file that appears in a folder tree, resuming from the manifest under the output."""
+    from quarry.streaming.arrivals import FolderWatch
+    from quarry.streaming.runner import StreamPaths
+
+    _guard([args.input], args.output)
+    watch = FolderWatch(
+        spark, args.input, StreamPaths.under(args.output, "notices"), topic=args.topic, transport=args.transport,
+        topic_location=args.topic_location or f"{args.output.rstrip('/')}/topic", bootstrap_servers=args.bootstrap_servers,
+        mount=args.mount,
+    )
+    if args.once:
+        watch.look()
+    else:
+        watch.run(args.seconds)
+
+
+def compare_exports(spark: SparkSession, args) -> None:
+    """Versions that differ between two exports of a versioned dimension."""
+    from quarry.operators.dimensions import history_diff, load_history
+
+    _guard([args.old, args.new], args.output)
+    old, new = (load_history(spark.read.parquet(path)) for path in (args.old, args.new))
+    _write(history_diff(old, new), args.output, "parquet", args.mode)
+
+
 def stream_job(spark: SparkSession, args) -> None:
     """Streaming consumers; each keeps ``<output>/_checkpoints`` and resumes from it."""
     from quarry.functions.lines import lf_segment_count, text_line_count
@@ -233,6 +261,7 @@ def stream_job(spark: SparkSession, args) -> None:
     paths = StreamPaths(output=f"{args.output.rstrip('/')}/result", checkpoint=f"{args.output.rstrip('/')}/_checkpoints")
     trigger = "availableNow" if args.once else None
     interval = None if args.once else args.interval
+    start = args.starting_offsets or ("latest" if args.kind == "messages" else "earliest")
     if args.kind in ("line-counts", "upload-segments"):
         events = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
         if args.kind == "upload-segments":
@@ -251,8 +280,8 @@ def stream_job(spark: SparkSession, args) -> None:
     elif args.kind in ("message-count", "record-count", "decode-alerts", "alert-counts"):
         topic = args.topic
         messages = subscribe(spark, topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
-                             max_per_trigger=args.max_per_trigger)
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
+                             max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
         if args.kind == "message-count":
             query = start_snapshots(msg_ops.message_count(messages), paths, trigger=trigger, interval=interval)
         elif args.kind == "record-count":
@@ -269,9 +298,16 @@ def stream_job(spark: SparkSession, args) -> None:
         query = start_snapshots(running_band_counts(clicks), paths, trigger=trigger, interval=interval)
     elif args.kind == "user-records":
         messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
-                             max_per_trigger=args.max_per_trigger)
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
+                             max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
         query = start_append(msg_ops.user_records(messages), paths, trigger=trigger, interval=interval)
+    elif args.kind == "messages":
+        from quarry.plans.messages import start_message_log
+
+        messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
+                             max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
+        query = start_message_log(messages, paths, trigger=trigger, interval=interval)
     elif args.kind == "file-arrivals":
         from quarry.streaming.files import start_arrival_notices
 
@@ -286,8 +322,8 @@ def stream_job(spark: SparkSession, args) -> None:
         store = spark.read.parquet(args.store)
         model = _image_model(spark, args, catalog(store, keep_content=True))
         messages = subscribe(spark, args.topic, transport=args.transport, location=args.input,
-                             bootstrap_servers=args.bootstrap_servers, starting_offsets=args.starting_offsets,
-                             max_per_trigger=args.max_per_trigger)
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
+                             max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
         query = start_image_classifier(messages, store, model, paths, trigger=trigger)
     elif args.kind in ("window-anomalies", "latest-anomalies"):
         bars = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
@@ -379,6 +415,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--format", default="parquet")
     p.add_argument("--onnx-model", default=None, help="ONNX image network (default: learn from the labelled folders)")
     p.add_argument("--labels", default=None, help="text file with one class label per line, in score order")
+    p.add_argument("--network", default=None, help="table of the units of a layered network")
 
     p = job("quarantine", quarantine, "write clean and quarantined rows of a raw table")
     p.add_argument("kind", choices=["clicks", "bars", "digits"])
@@ -393,10 +430,26 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--topic-location", default=None)
     p.add_argument("--bootstrap-servers", default=None)
 
+    p = job("announce-arrivals", announce_arrivals, "publish the name of every file that appears in a folder tree")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True, help="notices, and the manifest of announced files")
+    p.add_argument("--mount", default="/data", help="path prefix of the watched folder in notices")
+    p.add_argument("--topic", default="file-arrivals")
+    p.add_argument("--transport", choices=["files", "kafka"], default="files")
+    p.add_argument("--topic-location", default=None)
+    p.add_argument("--bootstrap-servers", default=None)
+    p.add_argument("--seconds", type=float, default=10, help="time between two looks")
+    p.add_argument("--once", action="store_true", help="look once, then stop")
+
+    p = job("compare-exports", compare_exports, "versions added, removed, closed or changed between two exports")
+    p.add_argument("--old", required=True)
+    p.add_argument("--new", required=True)
+    p.add_argument("--output", required=True)
+
     p = job("stream", stream_job, "run a streaming consumer")
     p.add_argument("kind", choices=["click-histogram", "line-counts", "upload-segments", "file-arrivals",
                                     "message-count", "record-count", "user-records", "decode-alerts", "alert-counts",
-                                    "window-anomalies", "latest-anomalies", "image-classify"])
+                                    "window-anomalies", "latest-anomalies", "image-classify", "messages"])
     p.add_argument("--input", required=True, help="notification / topic / bar folder")
     p.add_argument("--store", default=None, help="stored-files table for the line counters and the image classifier")
     p.add_argument("--topic-location", default=None, help="folder of the file transport for published messages")
@@ -404,13 +457,15 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--mount", default="/data", help="path prefix of stored objects in notifications")
     p.add_argument("--onnx-model", default=None, help="ONNX image network for image-classify")
     p.add_argument("--labels", default=None, help="text file with one class label per line, in score order")
+    p.add_argument("--network", default=None, help="table of the units of a layered network")
     p.add_argument("--output", required=True)
     p.add_argument("--topic", default="user-batches")
     p.add_argument("--transport", choices=["files", "kafka"], default="files")
     p.add_argument("--bootstrap-servers", default=None)
     p.add_argument("--max-per-trigger", type=int, default=None)
-    p.add_argument("--starting-offsets", default="earliest",
-                   help="where the kafka transport starts without a checkpoint: earliest, latest or offsets as JSON")
+    p.add_argument("--starting-offsets", default=None,
+                   help="where a topic is read from without a checkpoint: earliest, latest or a time "
+                        "(default: latest for messages, else earliest)")
     p.add_argument("--interval", default="10 seconds")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     return parser

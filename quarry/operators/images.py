@@ -268,6 +268,60 @@ class OnnxModel:
         return predict, self.labels
 
 
+#: A network with more weights than this is not sent to the executors.
+MOST_WEIGHTS = 50_000_000
+
+
+class LayeredNetwork:
+    """A small pretrained network read from a table of its units; picklable model loader.
+
+    ``units`` has ``layer, unit, class_id, description, bias, weights``, a row per unit;
+    repeated rows count once.  A unit's value is its bias plus the weighted sum of the
+    values of the layer before, by unit number; an absent unit counts as 0.  All layers
+    but the last lose negative values.  The first layer reads the channel means of
+    7 x 7 cells of the model input, the units of the last one are the classes.
+    """
+
+    GRID = 7
+
+    def __init__(self, units: DataFrame, most_weights: int = MOST_WEIGHTS):
+        units = units.dropDuplicates(["layer", "unit"])
+        size = units.agg(F.sum(F.size("weights"))).first()[0] or 0
+        if not 0 < size <= most_weights:
+            raise ValueError(f"a network of {size} weights; from 1 to {most_weights} are supported")
+        layers: dict[int, list] = {}
+        for row in units.orderBy("layer", "unit").collect():
+            layers.setdefault(row.layer, []).append(row)
+        matrices = []
+        for number, rows in layers.items():
+            # Hidden units stand at their own numbers, classes side by side.
+            places = range(len(rows)) if number == max(layers) else [row.unit for row in rows]
+            weights = np.zeros((max(places) + 1, max(len(row.weights) for row in rows)))
+            bias = np.zeros(len(weights))
+            for place, row in zip(places, rows, strict=True):
+                weights[place, : len(row.weights)], bias[place] = row.weights, row.bias
+            matrices.append((weights, bias))
+        self.classes = [(row.class_id, row.description) for row in layers[max(layers)]]
+        self.layers = units.sparkSession.sparkContext.broadcast(matrices)
+
+    def __call__(self) -> tuple[Callable[[np.ndarray], np.ndarray], list[tuple[str, str]]]:
+        layers = self.layers.value
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            values = np.stack([pooled_features(tensor, self.GRID) for tensor in batch]).astype(np.float64)
+            for i, (weights, bias) in enumerate(layers):
+                known = min(values.shape[1], weights.shape[1])
+                values = values[:, :known] @ weights[:, :known].T + bias
+                if i < len(layers) - 1:
+                    values = np.maximum(values, 0.0)
+            return values
+
+        return predict, self.classes
+
+    def __getstate__(self) -> dict:
+        return {"layers": self.layers, "classes": self.classes}
+
+
 def fit_centroid_model(images: DataFrame, label_col: str = "label") -> CentroidModel:
     """Mean pooled features per label, computed by a Spark aggregation.
 
@@ -288,8 +342,11 @@ def fit_centroid_model(images: DataFrame, label_col: str = "label") -> CentroidM
 CLASSIFY_SCHEMA = "index int, class string, desc string, score float, error string"
 
 
-def _scored(contents: pd.Series, predict, labels: list[str]) -> list[tuple]:
-    """(index, class, desc, score, error) of each of a few images, scored together."""
+def _scored(contents: pd.Series, predict, labels: list) -> list[tuple]:
+    """(index, class, desc, score, error) of each of a few images, scored together.
+
+    A label is a description, or a class id with its description.
+    """
     rows, tensors, slots = [], [], []
     for i, data in enumerate(contents):
         try:
@@ -301,7 +358,9 @@ def _scored(contents: pd.Series, predict, labels: list[str]) -> list[tuple]:
     if tensors:
         scores = np.asarray(predict(np.stack(tensors)))
         for i, own, best in zip(slots, scores, scores.argmax(axis=1), strict=True):
-            rows[i] = (int(best), str(int(best)), labels[int(best)], float(own[best]), None)
+            label = labels[int(best)]
+            class_id, description = label if isinstance(label, tuple) else (str(int(best)), label)
+            rows[i] = (int(best), class_id, description, float(own[best]), None)
     return rows
 
 

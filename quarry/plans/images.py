@@ -143,6 +143,16 @@ def image_batch_classify(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def image_network_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Top class of every catalogued image by the pretrained network stored beside the images."""
+    images = ops.catalog(_files(spark, root), keep_content=True)
+    scored = ops.classify(images, ops.LayeredNetwork(read_table(spark, root, "image_network")))
+    return scored.select(
+        "path", "label", F.col("prediction.class").alias("class_id"), F.col("prediction.desc").alias("description"),
+        F.col("prediction.score").cast("double").alias("score"),
+    )
+
+
 def image_classify_or_error(spark: SparkSession, root: str) -> DataFrame:
     """Each catalogued image's prediction as JSON: index and label, or the error."""
     return _classified(spark, root).select("path", ops.prediction_json(F.col("prediction")).alias("prediction"))

@@ -12,10 +12,12 @@ transports give those columns:
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import is_directory
+from quarry.sources.tables import exists, is_directory
 from quarry.streaming.runner import StreamPaths
 
 # Columns of a broker record as Spark's Kafka source delivers them.
@@ -24,6 +26,49 @@ RECORD_SCHEMA = (
 )
 
 
+def start_offsets(records: DataFrame, start: str) -> DataFrame:
+    """``topic, partition, first_offset``: where reading begins for a starting position.
+
+    ``start`` is ``earliest``, ``latest`` (behind all ``records``) or a time: then the
+    lowest offset stamped at or after it, or the latest where there is none.  Offsets
+    decide from there on, so later messages with an earlier stamp are read.
+    """
+    behind = F.max("offset") + 1
+    if start == "earliest":
+        first = F.min("offset")
+    elif start == "latest":
+        first = behind
+    else:
+        at = F.to_timestamp_ntz(F.lit(start))
+        first = F.coalesce(F.min(F.when(F.col("timestamp") >= at, F.col("offset"))), behind)
+    return records.groupBy("topic", "partition").agg(first.alias("first_offset"))
+
+
+def kept_start(records: DataFrame, start: str, checkpoint: str) -> DataFrame:
+    """The starting offsets of a stream, found when it first starts and kept beside its checkpoint."""
+    spark, path = records.sparkSession, f"{checkpoint.rstrip('/')}-start"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        start_offsets(records, start).write.mode("overwrite").parquet(path)
+    return spark.read.schema("topic string, partition int, first_offset long").parquet(path)
+
+
+def from_start(records: DataFrame, first: DataFrame) -> DataFrame:
+    """The records at or after the starting offset of their partition; all of a partition that has none yet."""
+    # One row per partition of a topic.
+    joined = records.join(F.broadcast(first), ["topic", "partition"], "left")
+    return joined.where(F.coalesce(F.col("offset") >= F.col("first_offset"), F.lit(True))).select(*records.columns)
+
+
+def _kafka_start(reader, start: str):
+    """``earliest``, ``latest`` and JSON offsets as they are; a time (UTC) as a timestamp to look up."""
+    if start in ("earliest", "latest") or start.lstrip().startswith("{"):
+        return reader.option("startingOffsets", start)
+    at = datetime.fromisoformat(start)
+    at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+    by_time = reader.option("startingTimestamp", str(int(at.timestamp() * 1000)))
+    return by_time.option("startingOffsetsByTimestampStrategy", "latest")
+
+
 def read_topic(
     spark: SparkSession,
     topic: str,
@@ -59,8 +104,13 @@ def subscribe(
     max_per_trigger: int | None = None,
     fail_on_data_loss: bool = False,
     path_glob: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """Records of ``topic`` as a stream.
+    """Records of ``topic`` as a stream, from a starting position: earliest, latest or a time.
+
+    A restarted stream goes on from its checkpoint, whatever position is given.  With
+    the file transport the position is kept beside ``checkpoint``, the stream's
+    checkpoint folder, which any start but the earliest needs.
 
     ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for the
     file transport); ``fail_on_data_loss`` False tolerates expired offsets.
@@ -70,9 +120,9 @@ def subscribe(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
+        reader = _kafka_start(reader, starting_offsets)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
@@ -81,7 +131,16 @@ def subscribe(
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    return reader.parquet(location).where(F.col("topic") == topic)
+    records = reader.parquet(location).where(F.col("topic") == topic)
+    if starting_offsets == "earliest":
+        return records
+    if checkpoint is None:
+        raise ValueError("starting elsewhere than at the earliest message needs the stream's checkpoint folder")
+    present = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+    if path_glob:
+        present = present.option("pathGlobFilter", path_glob)
+    present = present.parquet(location).where(F.col("topic") == topic)
+    return from_start(records, kept_start(present, starting_offsets, checkpoint))
 
 
 def as_messages(df: DataFrame, value, topic: str, key=None) -> DataFrame:
@@ -103,12 +162,14 @@ def publish(
     bootstrap_servers: str | None = None,
     acks: str = "all",
     mode: str = "append",
+    batch_id: int = 0,
 ) -> None:
     """Write records (key, value, topic) to the broker, waiting for ``acks``.
 
     With the file transport the records are written to ``location`` (appended
     by default) with a partition of 0 and offsets that rise with the write order,
-    also from one call to the next.
+    also from one call to the next.  Batches that overwrite their own folders number
+    themselves by ``batch_id`` instead.
     """
     if transport == "kafka":
         (
@@ -118,7 +179,7 @@ def publish(
             .save()
         )
         return
-    spark, first = messages.sparkSession, 0
+    spark, first = messages.sparkSession, batch_id
     if mode == "append" and is_directory(spark, location):
         written = spark.read.schema("offset bigint").option("recursiveFileLookup", "true").parquet(location)
         first = (written.agg(F.max("offset")).first()[0] or 0) // BATCH_OFFSETS + 1
