@@ -56,7 +56,7 @@ def test_output_may_not_hold_the_input(spark, tmp_path):
 def test_csv_keeps_spaces(spark, tmp_path):
     from quarry.sources.files import write_csv
 
-    write_csv(spark.createDataFrame([(" Ann ",)], "name string"), str(tmp_path / "out"))
+    write_csv(spark.createDataFrame([(" Ann ",)], "name string").coalesce(1), str(tmp_path / "out"))
     with open(glob.glob(str(tmp_path / "out" / "part-*.csv"))[0], newline="") as handle:
         assert list(csv.reader(handle)) == [["name"], [" Ann "]]
 
