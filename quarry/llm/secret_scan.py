@@ -28,8 +28,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 CLASSES = ((r"^[0-9]+$", 2.4), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.2), (r"^[A-Za-z0-9]+$", 3.7), (r".", 3.9))
 #: Shapes that look random but are public: UUIDs.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",)
-#: Letters, alone or joined by dashes, underscores or slashes, also with dates.  Allowed if the letters look like words.
-JOINED = r"^[/_=+-]*([A-Za-z]+|[0-9]{1,8})([/_=+-]+([A-Za-z]+|[0-9]{1,8}))*[/_=+-]*$"
+#: What strings of letters, alone or joined by dashes, underscores or slashes, also with dates, never
+#: hold.  Strings without it are allowed if their letters look like words.
+UNJOINED = r"[0-9]{9}|[A-Za-z][0-9]|[0-9][A-Za-z]|[^A-Za-z0-9/_=+-]|^[^A-Za-z0-9]*$"
 #: Pairs of letters that are common in European languages.  They are most pairs in words, and about a fifth in random letters.
 WORD_PAIRS = (
     "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra "
@@ -52,7 +53,7 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Co
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -60,8 +61,18 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str) -> Co
         span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
+    def block_step(state: Column, block: Column) -> Column:
+        found = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return F.struct(found["at"].alias("at"), F.concat(state["spans"], found["spans"]).alias("spans"))
+
+    def in_blocks(pieces: Column) -> Column:
+        # Every step copies the spans so far; blocks of the square root's size keep that short.
+        size = F.greatest(F.ceil(F.sqrt(F.size(pieces))).cast("int"), F.lit(1))
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), size), lambda i: F.slice(pieces, i, size))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("spans")), block_step)["spans"]
+
     pieces = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("match"), values.alias("value"))
-    spans = F.aggregate(pieces, start, step)["spans"]
+    spans = F.transform(F.array(pieces), in_blocks)[0]  # bound to a variable, so that it is computed once
     return F.transform(
         F.filter(spans, lambda s: F.length(s["value"]) >= least),
         lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")),
@@ -78,26 +89,30 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     Counts per character move with the window: one step adds the entering
     character and removes the leaving one.  Shorter strings give 0.
     """
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1)))
-
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("weight"), F.lit(0.0).alias("peak")
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("weight"), F.lit(0.0).alias("peak"), F.lit(1).alias("at")
     )
 
-    def step(state: Column, at: Column) -> Column:
-        counts, entering = state["counts"], code(at)
-        leaving = F.when(at > window, code(at - window)).otherwise(-1)
+    def step(state: Column, moved_by: Column) -> Column:
+        counts, entering, leaving = state["counts"], moved_by["entering"], F.coalesce(moved_by["leaving"], F.lit(-1))
         moved = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int"))
         before, gone = F.get(counts, entering), F.get(counts, leaving)
         change = F.when(entering == leaving, 0.0).otherwise(
             _weight(before + 1) - _weight(before) + F.when(leaving >= 0, _weight(gone - 1) - _weight(gone)).otherwise(0.0)
         )
         weight = state["weight"] + change
-        entropy = F.when(at >= window, math.log2(window) - weight / window).otherwise(0.0)
-        return F.struct(moved.alias("counts"), weight.alias("weight"), F.greatest(state["peak"], entropy).alias("peak"))
+        entropy = F.when(state["at"] >= window, math.log2(window) - weight / window).otherwise(0.0)
+        peak = F.greatest(state["peak"], entropy)
+        return F.struct(moved.alias("counts"), weight.alias("weight"), peak.alias("peak"), (state["at"] + 1).alias("at"))
+
+    def peak(codes: Column) -> Column:
+        # Each character beside the one that leaves the window as it enters.
+        leaving = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
+        moves = F.arrays_zip(codes.alias("entering"), F.slice(leaving, F.lit(1), F.size(codes)).alias("leaving"))
+        return F.aggregate(moves, start, step)["peak"]
 
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, step)["peak"]
+    return F.transform(F.array(codes), peak)[0]
 
 
 def looks_like_words(value: Column) -> Column:
@@ -111,7 +126,7 @@ def looks_random(value: Column) -> Column:
     """Whether a candidate is too random for its character class and not on the allow list."""
     bare = F.rtrim(value, F.lit("="))
     needed = F.coalesce(*[F.when(bare.rlike(pattern), bits) for pattern, bits in CLASSES])
-    allowed = bare.rlike(JOINED) & looks_like_words(bare)
+    allowed = ~bare.rlike(UNJOINED) & looks_like_words(bare)
     for sequence in SEQUENCES:
         allowed = allowed | F.lit(sequence).contains(F.lower(bare))
     for shape in ALLOWED:
