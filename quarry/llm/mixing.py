@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import stored
+from quarry.llm.stored import small_or_shuffled, stored
 
 WEIGHTS = (1.0, 2.0, 3.0)
 BLOCK_ROWS = 1000
@@ -56,9 +56,17 @@ def _random_odds(seed: int) -> Column:
     return uniform / (1 - uniform)
 
 
+def by_length() -> Column:
+    """How much a document is preferred when its source is sampled: longer ones more, within limits.
+
+    The root of its size over its source's mean size, from 1/4 to 4.
+    """
+    return F.greatest(F.lit(0.25), F.least(F.lit(4.0), F.coalesce(F.sqrt(F.try_divide(F.col("size") * F.col("rows"), F.col("source_size"))), F.lit(1.0))))
+
+
 def _ranked(docs: DataFrame, preference: Column | None, seed: int) -> DataFrame:
     """Add ``copies`` (certain ones), ``rank`` and its ``block`` from the source's plan columns."""
-    odds = _random_odds(seed) / (F.lit(1.0) if preference is None else preference)
+    odds = _random_odds(seed) / (by_length() if preference is None else preference)
     part = F.col("ratio") - F.floor("ratio")
     return docs.withColumns(
         {
@@ -74,16 +82,17 @@ def mixing_plan(
 ) -> DataFrame:
     """How each source is taken: its target, copies per document and where sampling stops.
 
-    ``sizes`` has ``doc_id, source, size``.  Sampled documents are taken in rank order as
+    ``sizes`` has ``doc_id, source, size``.  ``preference`` multiplies the odds of a
+    document to be sampled, compared with others of its source (default: :func:`by_length`);
+    it may use ``size``, ``rows`` and ``source_size``.  Sampled documents are taken in rank order as
     long as they still fit.  All of a block's documents fit until the target is reached
     in one; the plan lists those taken there.  What room is left goes to documents of later
     blocks that fit it, in the same way, until none does.  ``steps`` has one entry for each
     such pass.  A source without words has target 0 and gives no copies.
     """
-    sources = source_targets(sizes, weights, cap).withColumn(
-        "ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    )
-    ranked = _ranked(_join_sources(sizes, sources), preference, seed).where("rank is not null")
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    sources = stored(source_targets(sizes, weights, cap).withColumn("ratio", ratio), "mix-sources")
+    ranked = _ranked(_join_sources(sizes, small_or_shuffled(sources)), preference, seed).where("rank is not null")
     wanted = ((F.col("ratio") - F.floor("ratio")) * F.col("source_size")).alias("room")
     rooms = [(r["source"], r["room"], -1) for r in sources.select("source", wanted).collect() if r["room"] > 0]
     kind, steps = sizes.select("source").schema[0].dataType.simpleString(), {}
@@ -140,7 +149,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, preference: Column | None = No
     sampled = F.exists("steps", takes)
     docs = docs.drop(*[c for c in plan.columns if c != "source"])
     return (
-        _ranked(_join_sources(docs, plan), preference, seed)
+        _ranked(_join_sources(docs, small_or_shuffled(plan)), preference, seed)
         .withColumn("copies", F.col("copies") + F.coalesce(sampled, F.lit(False)).cast("int"))
         .drop("ratio", "rank", "block", "steps", "rows")
     )

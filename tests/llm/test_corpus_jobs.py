@@ -188,6 +188,18 @@ def test_mix_fills_the_room_that_a_long_document_leaves(spark):
         assert target - 400 <= words <= target
 
 
+def test_sampling_follows_the_odds_of_documents(spark):
+    # One source of two lengths, of which half the words are wanted; its mean size is 250 words.
+    rows = [(i, s, size) for i, (s, size) in enumerate([("a", 100), ("a", 400)] * 10_000 + [("b", 2_500_000)])]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(4)
+    taken = mixing.with_copies(sizes, mixing.mixing_plan(sizes, (1.0, 2.0), cap=3.0)).where("source = 'a'")
+    share = {r["size"]: r["n"] % 1 for r in taken.groupBy("size").agg(F.avg("copies").alias("n")).collect()}
+    words, target = taken.agg(F.sum(F.col("copies") * F.col("size")), F.first("target")).first()
+    assert target - 400 <= words <= target and 0 < share[100] < share[400] < 1
+    odds = {size: p / (1 - p) for size, p in share.items()}
+    assert odds[400] / odds[100] == pytest.approx(2, rel=0.1)  # the root of 400 / 100
+
+
 def test_mix_of_nothing(spark, docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
     assert mixing.mixed(docs.where("text is null")).count() == 0
