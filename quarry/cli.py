@@ -250,6 +250,23 @@ def compare_exports(spark: SparkSession, args) -> None:
     _write(history_diff(old, new), args.output, "parquet", args.mode)
 
 
+def repair_timeline(spark: SparkSession, args) -> None:
+    """A dimension export told again without overlaps."""
+    from quarry.operators.dimensions import load_history, repaired_timeline
+
+    _guard([args.input], args.output)
+    history = load_history(spark.read.schema(PROFILE_CSV_SCHEMA).option("header", True).csv(args.input))
+    _write(repaired_timeline(history), args.output, "csv", args.mode)
+
+
+def calibrate_alerts(spark: SparkSession, args) -> None:
+    """Alert thresholds per company from a table of bars."""
+    from quarry.operators.bars import calibrated_thresholds
+
+    _guard([args.input], args.output)
+    _write(calibrated_thresholds(spark.read.parquet(args.input), args.one_in), args.output, args.format, args.mode)
+
+
 def stream_job(spark: SparkSession, args) -> None:
     """Streaming consumers; each keeps ``<output>/_checkpoints`` and resumes from it."""
     from quarry.functions.lines import lf_segment_count, text_line_count
@@ -308,6 +325,13 @@ def stream_job(spark: SparkSession, args) -> None:
                              bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
                              max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
         query = start_message_log(messages, paths, trigger=trigger, interval=interval)
+    elif args.kind == "feed-silences":
+        from quarry.plans.messages import start_silence_report
+
+        messages = subscribe(spark, None, transport=args.transport, location=args.input,
+                             bootstrap_servers=args.bootstrap_servers, starting_offsets=start,
+                             max_per_trigger=args.max_per_trigger, checkpoint=paths.checkpoint)
+        query = start_silence_report(messages, paths, trigger=trigger, interval=interval)
     elif args.kind == "file-arrivals":
         from quarry.streaming.files import start_arrival_notices
 
@@ -446,10 +470,20 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--new", required=True)
     p.add_argument("--output", required=True)
 
+    p = job("repair-timeline", repair_timeline, "rebuild a versioned dimension CSV so that nobody has two versions on a day")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+
+    p = job("calibrate-alerts", calibrate_alerts, "price and volume thresholds per company that few bars exceed")
+    p.add_argument("--input", required=True, help="table of price bars")
+    p.add_argument("--output", required=True)
+    p.add_argument("--one-in", type=int, default=100, help="at most one bar in so many exceeds a threshold")
+    p.add_argument("--format", default="csv")
+
     p = job("stream", stream_job, "run a streaming consumer")
     p.add_argument("kind", choices=["click-histogram", "line-counts", "upload-segments", "file-arrivals",
                                     "message-count", "record-count", "user-records", "decode-alerts", "alert-counts",
-                                    "window-anomalies", "latest-anomalies", "image-classify", "messages"])
+                                    "window-anomalies", "latest-anomalies", "image-classify", "messages", "feed-silences"])
     p.add_argument("--input", required=True, help="notification / topic / bar folder")
     p.add_argument("--store", default=None, help="stored-files table for the line counters and the image classifier")
     p.add_argument("--topic-location", default=None, help="folder of the file transport for published messages")

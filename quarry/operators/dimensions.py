@@ -15,6 +15,7 @@ versions across tasks with its skew-join handling.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,3 +191,97 @@ def history_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(F.col("new").isNotNull(), F.col("new.pid")).otherwise(F.col("old.pid")).alias("pid"),
         change.alias("change"), "changed_columns",
     )
+
+
+#: A day after all dates, as a number: the end of open versions.
+_FOREVER = 1 << 31
+
+
+class _Timeline:
+    """What one person holds from day to day, told from versions that come in order of start and ``sno``.
+
+    Of the versions begun so far only those that can still be held later are kept: a
+    version that ends before a newer one never shows again, so ends fall from the
+    first kept version to the last.
+    """
+
+    def __init__(self) -> None:
+        self.pid = None
+        self.kept: list[tuple[int, tuple]] = []
+        self.day = 0
+        self.run: list | None = None
+
+    def _until(self, day: int):
+        """Runs that end before ``day``."""
+        while self.kept and self.day < day:
+            end, held = self.kept[-1]
+            end = min(end, day)
+            if self.run and self.run[0] == held and self.run[2] == self.day:
+                self.run[2] = end
+            else:
+                yield from self._told()
+                self.run = [held, self.day, end]
+            self.day = end
+            while self.kept and self.kept[-1][0] <= self.day:
+                self.kept.pop()
+        self.day = day
+
+    def _told(self):
+        if self.run:
+            held, start, end = self.run
+            yield self.pid, *held, start, None if end == _FOREVER else end
+        self.run = None
+
+    def close(self):
+        yield from self._until(_FOREVER)
+        yield from self._told()
+        self.kept = []
+
+    def add(self, pid, held: tuple, start: int, end: int | None):
+        if pid != self.pid:
+            yield from self.close()
+            self.pid, self.day = pid, start
+        yield from self._until(start)
+        end = _FOREVER if end is None else end
+        if end > start:
+            while self.kept and self.kept[-1][0] <= end:
+                self.kept.pop()
+            self.kept.append((end, held))
+
+
+def _timelines(batches):
+    texts, days = dict.fromkeys(("name", "description"), pa.string()), dict.fromkeys(("start_date", "end_date"), pa.int32())
+    schema = pa.schema({"pid": pa.int64(), **texts, **days})
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+    timeline = _Timeline()
+    for versions in batches:
+        rows = []
+        for pid, name, description, start, end in zip(*(column.to_pylist() for column in versions.columns)):
+            rows.extend(timeline.add(pid, (name, description), start, end))
+        if rows:
+            yield batch(rows)
+    rows = list(timeline.close())
+    if rows:
+        yield batch(rows)
+
+
+def repaired_timeline(history: DataFrame) -> DataFrame:
+    """Each person's history told again so that every day has one version at most.
+
+    Of the versions valid on a day the one that started last holds, on ties the one with
+    the larger ``sno``.  Days in a row with the same name and description become one row
+    ``pid, name, description, start_date, end_date``, the end being the day after the last
+    one, or NULL.  Versions without a start, or that end before they begin, are left out.
+
+    One shuffle and sort; a task walks its people in order and remembers only the versions
+    that may be held again, so a person may have any number of versions.
+    """
+    days = history.where("start_date is not null").select(
+        "pid", "sno", "name", "description", F.unix_date("start_date").alias("start"), F.unix_date("end_date").alias("end")
+    )
+    ordered = days.repartition("pid").sortWithinPartitions("pid", "start", "sno").drop("sno")
+    told = ordered.mapInArrow(_timelines, "pid bigint, name string, description string, start_date int, end_date int")
+    return told.withColumns({c: F.date_from_unix_date(c) for c in ("start_date", "end_date")})

@@ -38,3 +38,30 @@ def key_positions(df: DataFrame, key: str, extra_aggs: list | None = None) -> Da
         .withColumn("_start", (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )
+
+
+#: Relative rank error of the sketch that narrows the search for a threshold.
+SKETCH_ACCURACY = 10_000
+
+
+def exceeded_threshold(rows: DataFrame, keys: list[str], value: str, one_in: int) -> DataFrame:
+    """``keys, n, threshold``: the smallest value of each group that at most one in ``one_in`` of its values exceed.
+
+    Exact, whatever the size of a group: a mergeable sketch brackets the threshold, and
+    only values inside the bracket, a few in ten thousand, are ranked.  NULL values don't
+    count; a group without others has ``n`` 0 and no threshold.  Keys must not be NULL.
+    """
+    share, slack = 1 - 1 / one_in, 3 / SKETCH_ACCURACY
+    ends = [max(0.0, share - slack), min(1.0, share + slack)]
+    groups = rows.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.percentile_approx(value, ends, SKETCH_ACCURACY).alias("_near")
+    )
+    high = rows.join(groups, keys).where(F.col(value) >= F.col("_near")[0])
+    # All values above the bracket are counted in one row, whose value is NULL.
+    counted = high.groupBy(*keys, "n", F.when(F.col(value) <= F.col("_near")[1], F.col(value)).alias("_value")).agg(
+        F.count("*").alias("_count")
+    )
+    above = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counted.withColumn("_above", F.coalesce(F.sum("_count").over(above), F.lit(0)))
+    found = ranked.where(F.col("_above") <= F.floor(F.col("n") / one_in)).groupBy(*keys).agg(F.min("_value").alias("threshold"))
+    return groups.drop("_near").join(found, keys, "left")

@@ -200,3 +200,24 @@ def profile_history_diff(spark: SparkSession, root: str) -> DataFrame:
     """Versions added, removed, closed or changed between two exports of the dimension."""
     old, new = (dims.load_history(read_table(spark, root, name)) for name in ("profile_history", "profile_history_later"))
     return dims.history_diff(old, new)
+
+
+PROFILE_TIMELINE_REPAIR_SQL = f"""
+WITH {_LOADED_SQL},
+v AS (SELECT DISTINCT * FROM cur WHERE start_date IS NOT NULL),
+days AS (SELECT pid, start_date AS day FROM v UNION SELECT pid, end_date FROM v WHERE end_date IS NOT NULL),
+held AS (
+  SELECT d.pid, d.day, arg_max({{'name': v.name, 'description': v.description}}, (v.start_date, v.sno)) FILTER (WHERE v.sno IS NOT NULL) AS held
+  FROM days d LEFT JOIN v ON v.pid = d.pid AND v.start_date <= d.day AND (v.end_date IS NULL OR v.end_date > d.day)
+  GROUP BY 1, 2),
+marked AS (
+  SELECT *, held IS DISTINCT FROM lag(held) OVER w OR row_number() OVER w = 1 AS begins FROM held WINDOW w AS (PARTITION BY pid ORDER BY day)),
+runs AS (SELECT pid, held, day, lead(day) OVER (PARTITION BY pid ORDER BY day) AS until FROM marked WHERE begins)
+SELECT pid, held.name AS name, held.description AS description, day AS start_date, until AS end_date
+FROM runs WHERE held IS NOT NULL
+"""
+
+
+def profile_timeline_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's history without overlaps, second open versions or needless splits."""
+    return dims.repaired_timeline(_current(spark, root))

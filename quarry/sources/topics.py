@@ -96,7 +96,7 @@ def read_topic(
 
 def subscribe(
     spark: SparkSession,
-    topic: str,
+    topic: str | None,
     transport: str = "files",
     location: str | None = None,
     bootstrap_servers: str | None = None,
@@ -106,7 +106,7 @@ def subscribe(
     path_glob: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Records of ``topic`` as a stream, from a starting position: earliest, latest or a time.
+    """Records of ``topic`` (None: of every topic) as a stream, from a starting position: earliest, latest or a time.
 
     A restarted stream goes on from its checkpoint, whatever position is given.  With
     the file transport the position is kept beside ``checkpoint``, the stream's
@@ -119,7 +119,7 @@ def subscribe(
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
+            .option(*(("subscribePattern", ".*") if topic is None else ("subscribe", topic)))
             .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
         reader = _kafka_start(reader, starting_offsets)
@@ -131,7 +131,8 @@ def subscribe(
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    records = reader.parquet(location).where(F.col("topic") == topic)
+    wanted = F.lit(True) if topic is None else F.col("topic") == topic
+    records = reader.parquet(location).where(wanted)
     if starting_offsets == "earliest":
         return records
     if checkpoint is None:
@@ -139,7 +140,7 @@ def subscribe(
     present = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if path_glob:
         present = present.option("pathGlobFilter", path_glob)
-    present = present.parquet(location).where(F.col("topic") == topic)
+    present = present.parquet(location).where(wanted)
     return from_start(records, kept_start(present, starting_offsets, checkpoint))
 
 
