@@ -7,13 +7,16 @@ candidates; the share of equal registers, less what compression makes equal by
 chance, estimates their similarity; the full sets decide.
 
 Documents with equal sets are one node throughout.  In each bucket of a band, nodes
-are first compared with one of them only.  Then just those pairs are left that the
-links found so far do not connect and that can be similar by what they share at all.
+are first compared with one of them only, and in crowded buckets with a few others
+met by chance.  Then just those pairs are left that the links found so far do not
+connect and that can be similar by what they share at all.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +39,10 @@ MANTISSA_BITS = 8
 COLLISION = 0.4 / (1 << MANTISSA_BITS)
 #: Estimates from 200 registers miss the truth by more with a chance of 0.00001.
 ESTIMATE_MARGIN = 0.13
+#: Buckets are crowded while comparing all their pairs takes so many comparisons a row.
+CROWDED = 16
+#: Meetings end when a round links less than this share of the texts.
+FEW_LINKS = 0.01
 
 
 def sketch(hashes: np.ndarray) -> bytes:
@@ -162,6 +169,43 @@ def _possible(size, common, size2, common2, rare=0):
     return (100 + SIMILAR) * (F.least(common, common2) + rare) >= SIMILAR * (F.col(size) + F.col(size2))
 
 
+def _undecided(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold nodes of several components."""
+    keys = buckets.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return buckets.join(keys.where("x <> y").select("key"), "key")
+
+
+def _joined_by_meetings(links: _Links, rest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Join components that meet in crowded buckets: the rows still undecided, and the links found.
+
+    A text that is similar to many others of its bucket needs one link only.  In every
+    round the rows of a bucket are thrown into cells of about two, and two of a cell are
+    compared if their components differ.  So a round's work is in proportion to the rows.
+    Rounds end when buckets are small or hardly any link is found; the caller compares
+    all pairs that are left.
+    """
+    found = links.nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
+    lately = math.inf
+    for n_round in itertools.count():
+        # A node whose common shingles can't make it similar to even the smallest set of its bucket is done.
+        least = rest.groupBy("key").agg(F.min("size").alias("least"))
+        able = rest.join(least, "key").where(_possible("size", "common", "least", F.col("common"))).drop("least")
+        rest = stored(_undecided(able), "near-undecided")
+        buckets = rest.groupBy("key").agg(F.count("*").alias("n"))
+        rows, pairs = buckets.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
+        if not rows or pairs <= CROWDED * rows or lately < FEW_LINKS:
+            return rest, found
+        who = F.struct("component", "node", "size", "common")
+        cell = F.pmod(F.xxhash64("node", F.lit(n_round)), F.ceil(F.col("n") / 2))
+        cells = rest.join(buckets, "key").groupBy("key", cell.alias("cell")).agg(F.min(who).alias("x"), F.max(who).alias("y"))
+        able_pairs = _possible("x.size", "x.common", "y.size", "y.common")
+        met = links.confirmed(cells.where("x.component <> y.component").where(able_pairs).select(*_pairs("x.node", "y.node")).distinct())
+        found = found.union(met)
+        lately = met.count() / rest.select("node").distinct().count()
+        joined = connected_components(met.union(rest.select(*_pairs("node", "component")).distinct())).withColumnRenamed("component", "joined")
+        rest = rest.join(joined, "node", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -188,16 +232,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _Links(docs, nodes)
     found = links.confirmed(crowded.where("node <> first").select(*_pairs("node", "first")).distinct())
     grouped = crowded.join(connected_components(found), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    rest = stored(grouped.join(mixed_keys, "key"), "near-rest")
+    rest = stored(_undecided(grouped), "near-rest")
     # Edited copies of one text can fill a bucket and yet be too different from each other.
     # Either they share a rare shingle, or what they can share at all bounds their similarity.
     sizes, rare = links.overlaps(stored(rest.select("node").distinct(), "near-rest-nodes"))
-    rest = stored(rest.join(sizes, "node"), "near-rest-sizes")
+    rest, met = _joined_by_meetings(links, rest.join(sizes, "node"))
     other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "common")])
     possible = _possible("size", "common", "size2", "common2")
     apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2"))
     apart = apart.union(rare).distinct()
+    found = found.union(met)
     components = connected_components(found.union(links.confirmed(apart)))
     of_sets = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
