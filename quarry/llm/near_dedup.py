@@ -9,7 +9,9 @@ chance, estimates their similarity; the full sets decide.
 Documents with equal sets are one node throughout.  In each bucket of a band, nodes
 are first compared with one of them only, and in crowded buckets with a few others
 met by chance.  Then just those pairs are left that the links found so far do not
-connect and that can be similar by what they share at all.
+connect and that can be similar by what they share at all, and by bitmaps of their
+sets: the bits in which two bitmaps differ never outnumber the shingles that only one
+of the texts has.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ COLLISION = 0.4 / (1 << MANTISSA_BITS)
 ESTIMATE_MARGIN = 0.13
 #: Buckets are crowded while comparing all their pairs takes so many comparisons a row.
 CROWDED = 16
+#: 64-bit words of a set's bitmap.
+BITMAP_WORDS = 16
 #: Meetings end when a round links less than this share of the texts.
 FEW_LINKS = 0.01
 
@@ -106,6 +110,17 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _bitmap(sets: pa.Array) -> pa.Array:
+    """A bitmap per set: every shingle turns over the one bit that its hash names."""
+    out = []
+    for found in sets:
+        bit = found.values.to_numpy().view(np.uint64) & np.uint64(64 * BITMAP_WORDS - 1)
+        odd = np.bincount(bit.astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 class _Links:
     """Confirms candidate pairs on the full sets of their documents, each read once."""
 
@@ -123,7 +138,7 @@ class _Links:
         return self.sets
 
     def overlaps(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """What can be shared among ``nodes``: ``node, size, common`` and pairs ``a, b``.
+        """What can be shared among ``nodes``: ``node, size, common, bits`` and pairs ``a, b``.
 
         ``common`` counts a node's shingles that more than three of the nodes have.
         The pairs share rarer ones too, and enough of both kinds to be similar.
@@ -136,8 +151,9 @@ class _Links:
         rare = stored(holders.where("n <= 3").select("n", "a", "b", third.alias("c")), "near-rare")
         held = F.when(F.col("n") == 1, F.array("a")).when(F.col("n") == 2, F.array("a", "b")).otherwise(F.array("a", "b", "c"))
         counts = rare.select(F.explode(held).alias("node")).groupBy("node").agg(F.count("*").alias("rare"))
-        sizes = sets.select("node", F.size("shingles").alias("size")).join(counts, "node", "left")
-        sizes = stored(sizes.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), "near-sizes")
+        sizes = sets.select("node", F.size("shingles").alias("size"), _bitmap("shingles").alias("bits")).join(counts, "node", "left")
+        common = F.col("size") - F.coalesce("rare", F.lit(0))
+        sizes = stored(sizes.select("node", "size", common.alias("common"), "bits"), "near-sizes")
         held_by = rare.where("n > 1")
         for x in "abc":
             held_by = held_by.join(sizes.select(F.col("node").alias(x), F.struct("node", "size", "common").alias(f"of_{x}")), x)
@@ -169,6 +185,12 @@ def _possible(size, common, size2, common2, rare=0):
     return (100 + SIMILAR) * (F.least(common, common2) + rare) >= SIMILAR * (F.col(size) + F.col(size2))
 
 
+def _alike(size, bits, size2, bits2):
+    """Whether two bitmaps differ in no more bits than similar sets of these sizes have shingles of their own."""
+    words = [F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(bits2, F.lit(i)))) for i in range(BITMAP_WORDS)]
+    return (100 + SIMILAR) * sum(words[1:], words[0]) <= (100 - SIMILAR) * (F.col(size) + F.col(size2))
+
+
 def _undecided(buckets: DataFrame) -> DataFrame:
     """The rows of buckets that hold nodes of several components."""
     keys = buckets.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
@@ -195,10 +217,10 @@ def _joined_by_meetings(links: _Links, rest: DataFrame) -> tuple[DataFrame, Data
         rows, pairs = buckets.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
         if not rows or pairs <= CROWDED * rows or lately < FEW_LINKS:
             return rest, found
-        who = F.struct("component", "node", "size", "common")
+        who = F.struct("component", "node", "size", "common", "bits")
         cell = F.pmod(F.xxhash64("node", F.lit(n_round)), F.ceil(F.col("n") / 2))
         cells = rest.join(buckets, "key").groupBy("key", cell.alias("cell")).agg(F.min(who).alias("x"), F.max(who).alias("y"))
-        able_pairs = _possible("x.size", "x.common", "y.size", "y.common")
+        able_pairs = _possible("x.size", "x.common", "y.size", "y.common") & _alike("x.size", "x.bits", "y.size", "y.bits")
         met = links.confirmed(cells.where("x.component <> y.component").where(able_pairs).select(*_pairs("x.node", "y.node")).distinct())
         found = found.union(met)
         lately = met.count() / rest.select("node").distinct().count()
@@ -237,8 +259,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Either they share a rare shingle, or what they can share at all bounds their similarity.
     sizes, rare = links.overlaps(stored(rest.select("node").distinct(), "near-rest-nodes"))
     rest, met = _joined_by_meetings(links, rest.join(sizes, "node"))
-    other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "common")])
-    possible = _possible("size", "common", "size2", "common2")
+    other = rest.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "component", "size", "common", "bits")])
+    possible = _possible("size", "common", "size2", "common2") & _alike("size", "bits", "size2", "bits2")
     apart = rest.join(other, "key").where(F.col("component") < F.col("component2")).where(possible).select(*_pairs("node", "node2"))
     apart = apart.union(rare).distinct()
     found = found.union(met)
