@@ -41,14 +41,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
+def rule_keys(host: Column, path: Column, label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
     """All rules that could fit a URL, as host and path written together, longest first.
 
-    These are the host and its parent domains, each with the starts of the path
-    whose lengths occur in the rule list.
+    These are the ends of the host with as many labels as some rule's host has, each
+    with the starts of the path whose lengths occur in the rule list.  So a host of
+    very many labels makes no more keys than others.
     """
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    hosts = F.array(*[F.substring_index(host, ".", -n) for n in label_counts])
     lengths = F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, F.substring(path, F.lit(1), n)))))
     ranked = F.transform(keys, lambda k: F.struct((-F.length(k)).alias("n"), k.alias("key")))
@@ -124,9 +124,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fits, ``rule`` is null and the URL is in neither list, so ``default`` holds.
     Columns of ``pages`` with these names are replaced.
     """
-    lengths = [r[0] for r in rules.select(F.length("path")).distinct().orderBy(F.length("path")).collect()]
+    labels = F.size(F.split("host", r"\."))
+    counts, lengths = rules.agg(F.sort_array(F.collect_set(labels)), F.sort_array(F.collect_set(F.length("path")))).first()
     pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    pages = pages.withColumn("_keys", rule_keys(F.col("host"), F.col("path"), lengths))
+    pages = pages.withColumn("_keys", rule_keys(F.col("host"), F.col("path"), counts, lengths))
     universe = stored(pages.select(F.explode("_keys").alias("key")).distinct(), "url-keys")
     keyed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     blocked, allowed = (Cascade(v, keyed.where(F.col("verdict") == v).select("key"), universe) for v in ("block", "allow"))
