@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.images import has_image_extension, image_size, is_readable
 from quarry.functions.paths import label_after
+from quarry.session import fresh_work_dir
 
 PHOTO_ROOT = "/data/photos/"
 RESIZE = 256
@@ -328,15 +329,19 @@ def fit_centroid_model(images: DataFrame, label_col: str = "label") -> CentroidM
     Only readable images with a non-empty label take part.  The model holds one
     centroid of 192 numbers per label, however many images a label has.
     """
-    labelled = image_features(images.where(F.col(label_col) != "")).where(F.col("features").isNotNull())
-    per_label = labelled.select(label_col, F.posexplode("features").alias("pos", "v")).groupBy(label_col, "pos").agg(
-        F.avg("v").alias("v")
-    )
-    centroids = per_label.groupBy(label_col).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("c"))
-    rows = sorted(centroids.collect(), key=lambda r: r[label_col])
-    if not rows:
+    labels, centroids = _centroids(image_features(images.where(F.col(label_col) != "")), label_col)
+    if not labels:
         raise ValueError("no readable labelled images to fit a model on")
-    return CentroidModel([r[label_col] for r in rows], np.array([[p.v for p in r.c] for r in rows]))
+    return CentroidModel(labels, centroids)
+
+
+def _centroids(rows: DataFrame, label_col: str = "label") -> tuple[list[str], np.ndarray]:
+    """The labels of rows with ``features``, in order, and the mean features of each."""
+    per_label = rows.where(F.col("features").isNotNull()).select(label_col, F.posexplode("features").alias("pos", "v"))
+    means = per_label.groupBy(label_col, "pos").agg(F.avg("v").alias("v"))
+    centroids = means.groupBy(label_col).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("c"))
+    found = sorted(centroids.collect(), key=lambda r: r[label_col])
+    return [r[label_col] for r in found], np.array([[p.v for p in r.c] for r in found])
 
 
 CLASSIFY_SCHEMA = "index int, class string, desc string, score float, error string"
@@ -408,18 +413,28 @@ def label_accuracy(images: DataFrame, folds: int = 5, seed: int = 7) -> DataFram
 
     Labelled images are split into ``folds`` by a hash of their path; each
     fold is classified by centroids fitted on the other folds, so every
-    labelled image is scored exactly once by a model that never saw it.  One
+    labelled image is scored exactly once by a model that never saw it.  Images
+    are decoded once; their features are kept in the shared work folder.  One
     row per label: label, n_images, n_readable, n_correct, accuracy (over
-    readable images).
+    readable images).  If no other fold has a readable image, a guess is wrong.
     """
-    labelled = images.where(F.col("label") != "").withColumn("_fold", fold_of_path(folds, seed))
-    scored = None
-    for k in range(folds):
-        model = fit_centroid_model(labelled.where(F.col("_fold") != k))
-        part = classify(labelled.where(F.col("_fold") == k), model).select("label", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    return scored.groupBy("label").agg(
+    spark, path = images.sparkSession, f"{fresh_work_dir(images.sparkSession, 'image-features')}/table"
+    labelled = image_features(images.where(F.col("label") != "")).select("label", fold_of_path(folds, seed).alias("fold"), "features")
+    labelled.write.parquet(path)
+    labelled = spark.read.schema(labelled.schema).parquet(path)
+    models = [_centroids(labelled.where(F.col("fold") != k)) for k in range(folds)]
+
+    @F.pandas_udf("string")
+    def nearest(fold: pd.Series, features: pd.Series) -> pd.Series:
+        out = []
+        for k, own in zip(fold, features, strict=True):
+            labels, centroids = models[k]
+            known = own is not None and len(labels) > 0
+            out.append(labels[int(((centroids - np.asarray(own)) ** 2).sum(axis=1).argmin())] if known else None)
+        return pd.Series(out, dtype=object)
+
+    return labelled.withColumn("guess", nearest("fold", "features")).groupBy("label").agg(
         F.count(F.lit(1)).alias("n_images"),
-        F.count_if(F.col("prediction.error").isNull()).alias("n_readable"),
-        F.count_if(F.col("prediction.desc") == F.col("label")).alias("n_correct"),
+        F.count("features").alias("n_readable"),
+        F.count_if(F.col("guess") == F.col("label")).alias("n_correct"),
     ).withColumn("accuracy", F.when(F.col("n_readable") > 0, F.col("n_correct") / F.col("n_readable")))
