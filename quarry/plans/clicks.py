@@ -14,7 +14,7 @@ from quarry.operators import clicks as ops
 from quarry.session import fresh_work_dir
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming.clicks import running_band_counts
-from quarry.streaming.runner import StreamPaths, drain, read_output, start_snapshots
+from quarry.streaming.runner import StreamPaths, drain, read_snapshot, start_snapshots
 
 # Minute of day and band of every click, in SQL; shared by the statements below.
 _BANDED_CLICKS_SQL = """
@@ -141,7 +141,7 @@ def stream_click_histogram(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.under(fresh_work_dir(spark, "click-histogram"))
     query = start_snapshots(running_band_counts(stream_table(spark, root, "click_log")), paths)
     drain(query)
-    return read_output(spark, paths).select("time_interval", F.col("count").cast("long").alias("count"))
+    return read_snapshot(spark, paths.output).select("time_interval", F.col("count").cast("long").alias("count"))
 
 
 def click_sessions_by_band(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from quarry.cli import main
 from quarry.sources.topics import read_topic
+from quarry.streaming.runner import read_snapshot
 
 
 def _csv_rows(folder):
@@ -76,7 +77,7 @@ def test_stream_job_resumes(spark, data_dir, tmp_path):
     main(args)
     pq.write_table(table.slice(half), str(topic / "part-1.parquet"))
     main(args)
-    result = spark.read.parquet(str(tmp_path / "out" / "result")).first()["count"]
+    result = read_snapshot(spark, str(tmp_path / "out" / "result")).first()["count"]
     assert result == sum(1 for t in table.column("topic").to_pylist() if t == "user-batches")
 
 

@@ -14,6 +14,7 @@ from quarry.operators.dimensions import repaired_timeline
 from quarry.operators.ordering import exceeded_threshold
 from quarry.plans import bars, messages, profiles
 from quarry.sources.topics import RECORD_SCHEMA
+from quarry.streaming.runner import read_snapshot
 from tests.compare import assert_same
 
 CASES = [
@@ -93,7 +94,7 @@ def test_late_messages_correct_reported_silences(spark, tmp_path):
         rows = [(None, None, "feed", 0, i, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), 0) for i, h in enumerate(hours)]
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
         main(["stream", "feed-silences", "--input", str(tmp_path / "topic"), "--output", str(tmp_path / "out"), "--once"])
-        rows = spark.read.parquet(str(tmp_path / "out" / "result")).collect()
+        rows = read_snapshot(spark, str(tmp_path / "out" / "result")).collect()
         start = dt.datetime(2024, 1, 1)
         return sorted(((r.silent_from - start).total_seconds() / 3600, (r.silent_until - start).total_seconds() / 3600) for r in rows)
 
