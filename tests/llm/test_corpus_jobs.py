@@ -222,6 +222,17 @@ def test_quality_ranking_separates_repeated_junk(spark):
     assert quality.fit_quality(docs, learned.limit(0)).threshold == 0
 
 
+def test_quality_ranking_weighs_every_pair_of_labels(spark):
+    texts = [prose(i, 20 + i) + " 12 !!" * (i % 4) for i in range(160)]
+    docs = spark.createDataFrame([(i, t, int(i % 4 < 2 or i % 7 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    weights = np.array(quality.fit_quality(docs, docs.select("doc_id", "quality")).weights)
+    x, good = np.array([quality.text_features(t) for t in texts]), np.array([i % 4 < 2 or i % 7 == 0 for i in range(160)])
+    pairs = (x[good][:, None] - x[~good][None, :]).reshape(-1, x.shape[1])
+    scale = pairs.std(axis=0) + 1e-9
+    slope = ((1 / (1 + np.exp(pairs @ weights)))[:, None] * pairs).mean(axis=0) / scale - 1e-4 * weights * scale
+    assert np.abs(slope).max() < 1e-4  # no other weights fit all pairs better
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     urls = ["http://a.net/x", "https://WWW.Example.NET/en/1?q#f", "http://example.net", "http://notexample.com/de/", "http://example.com/de/x",
             "x://b.org/fr/://c.net/", "nothing", "", None, "http://?a/", "http://a..net/#/", "http://example.com/de"]
