@@ -1,7 +1,7 @@
 """Image operators: catalog, sizes, request checks, model input tensors and classification.
 
 Header checks are built-in expressions.  Decoding, resizing and inference run
-in iterator pandas UDFs: Arrow batches of rows reach each Python worker, which
+in iterator Arrow UDFs: Arrow batches of rows reach each Python worker, which
 loads the model once per task and runs it on slices of ``batch_size`` images,
 so decoding, preprocessing and scoring happen in one pass without ever
 materialising the 224x224x3 tensors between stages.
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,8 @@ CROP = 224
 MEAN = (0.485, 0.456, 0.406)
 STD = (0.229, 0.224, 0.225)
 BATCH_SIZE = 64
+#: Model inputs of 0.6 MB each that leave a task together.
+TENSOR_ROWS = 16
 
 _HEADER = re.compile(rb"P([56])\s+([0-9]+)\s+([0-9]+)\s+([0-9]+)\s")
 
@@ -188,21 +191,32 @@ def _tensor(data: bytes | None) -> np.ndarray | None:
         return None
 
 
+def _in_slices(contents: pa.Array, size: int = BATCH_SIZE) -> Iterator[list[bytes | None]]:
+    """The images of an Arrow column, ``size`` at a time: only these are copied out of it."""
+    for start in range(0, len(contents), size):
+        yield contents.slice(start, size).to_pylist()
+
+
 def model_inputs(images: DataFrame, content_col: str = "content") -> DataFrame:
     """``tensor``, the flattened 3x224x224 model input, in place of the image (NULL when not decodable).
 
-    Rows leave each task ``BATCH_SIZE`` at a time, so that few tensors are in memory together.
+    Rows leave each task ``TENSOR_ROWS`` at a time, so that few tensors are in memory together.
     """
-
-    def preprocess(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            for start in range(0, len(frame), BATCH_SIZE):
-                part = frame.iloc[start : start + BATCH_SIZE]
-                tensors = pd.Series([_tensor(data) for data in part[content_col]], index=part.index, dtype=object)
-                yield part.drop(columns=content_col).assign(tensor=tensors)
-
     kept = [field for field in images.schema if field.name != content_col]
-    return images.mapInPandas(preprocess, T.StructType([*kept, T.StructField("tensor", T.ArrayType(T.FloatType()))]))
+
+    def preprocess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, contents in enumerate(_in_slices(batch[content_col], TENSOR_ROWS)):
+                tensors = [_tensor(data) for data in contents]
+                ends = np.cumsum([0] + [0 if t is None else t.size for t in tensors])
+                values = np.concatenate([np.empty(0, np.float32), *(t for t in tensors if t is not None)])
+                missing = pa.array([t is None for t in tensors])
+                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=missing)
+                part = batch.slice(i * TENSOR_ROWS, TENSOR_ROWS)
+                names = [field.name for field in kept]
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in names), column], [*names, "tensor"])
+
+    return images.mapInArrow(preprocess, T.StructType([*kept, T.StructField("tensor", T.ArrayType(T.FloatType()))]))
 
 
 def image_features(images: DataFrame, content_col: str = "content") -> DataFrame:

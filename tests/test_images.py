@@ -1,7 +1,9 @@
 import json
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,15 @@ def test_resize_is_bilinear_on_a_ramp():
     assert np.allclose(out, [0, 0.25, 0.75, 1.25, 1.75, 2.25, 2.75, 3])
 
 
+def test_only_a_few_images_are_copied_out_of_a_large_batch():
+    contents = pa.array([bytes(1_000_000)] * 100 + [None])
+    tracemalloc.start()
+    sizes = [len(part) for part in ops._in_slices(contents, 4)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [4] * 25 + [1] and peak < 10_000_000
+
+
 def test_classify_learns_solid_colours(spark):
     # Solid-colour test images, made up for the test: the folder names their colour.
     colours = {"red": (250, 10, 10), "green": (10, 250, 10), "blue": (10, 10, 250)}
