@@ -359,9 +359,12 @@ def _centroids(rows: DataFrame, label_col: str = "label") -> tuple[list[str], np
 
 
 CLASSIFY_SCHEMA = "index int, class string, desc string, score float, error string"
+PREDICTION = pa.struct(
+    [("index", pa.int32()), ("class", pa.string()), ("desc", pa.string()), ("score", pa.float32()), ("error", pa.string())]
+)
 
 
-def _scored(contents: pd.Series, predict, labels: list) -> list[tuple]:
+def _scored(contents: list[bytes | None], predict, labels: list) -> list[tuple]:
     """(index, class, desc, score, error) of each of a few images, scored together.
 
     A label is a description, or a class id with its description.
@@ -369,7 +372,7 @@ def _scored(contents: pd.Series, predict, labels: list) -> list[tuple]:
     rows, tensors, slots = [], [], []
     for i, data in enumerate(contents):
         try:
-            tensors.append(to_model_input(decode_image(bytes(data) if data is not None else b"")))
+            tensors.append(to_model_input(decode_image(data or b"")))
             slots.append(i)
             rows.append(None)
         except (ValueError, TypeError) as exc:
@@ -394,14 +397,12 @@ def classify(
     task and runs on slices of ``batch_size`` images.
     """
 
-    @F.pandas_udf(CLASSIFY_SCHEMA)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(CLASSIFY_SCHEMA)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict, labels = model_loader()
-        for contents in batches:
-            slices = [contents.iloc[i : i + batch_size] for i in range(0, len(contents), batch_size)]
-            rows = [row for part in slices for row in _scored(part, predict, labels)]
-            frame = pd.DataFrame(rows, columns=["index", "class", "desc", "score", "error"], dtype=object)
-            yield frame.astype({"index": "Int32", "score": "Float32"})
+        for batch in batches:
+            rows = [row for contents in _in_slices(batch, batch_size) for row in _scored(contents, predict, labels)]
+            yield pa.array([dict(zip(PREDICTION.names, row, strict=True)) for row in rows], PREDICTION)
 
     return images.withColumn("prediction", run(F.col(content_col)))
 
