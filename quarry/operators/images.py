@@ -222,16 +222,14 @@ def model_inputs(images: DataFrame, content_col: str = "content") -> DataFrame:
 def image_features(images: DataFrame, content_col: str = "content") -> DataFrame:
     """Add ``features``: pooled channel means of the model input (NULL when not decodable)."""
 
-    @F.pandas_udf("array<float>")
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for contents in batches:
+    @F.arrow_udf("array<float>")
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
             out = []
-            for data in contents:
-                try:
-                    out.append(pooled_features(to_model_input(decode_image(bytes(data)))))
-                except (ValueError, TypeError):
-                    out.append(None)
-            yield pd.Series(out, dtype=object)
+            for contents in _in_slices(batch):
+                tensors = (_tensor(data) for data in contents)
+                out += [None if t is None else pooled_features(t.reshape(3, CROP, CROP)) for t in tensors]
+            yield pa.array(out, pa.list_(pa.float32()))
 
     return images.withColumn("features", features(F.col(content_col)))
 
