@@ -316,6 +316,23 @@ def test_passages_of_known_phrases_are_found(spark):
     assert any(r.doc_id == 60 and r.source_doc_id == 50 and r.end - r.start >= 84 for r in found)
 
 
+def test_passages_are_found_though_all_their_phrases_are_known(spark):
+    words = prose(71, 60).split(" ")
+    # Both the first and the previous document with any 32 words of the passage hold 40 of its words only.
+    parts = [" ".join(words[k : k + 40]) for k in range(0, 21, 2)]
+    rows = [(n + i, f"{prose(300 + n + i, 40)} {part} {prose(500 + n + i, 40)}") for n in (0, 60) for i, part in enumerate(parts)]
+    rows += [(n, f"{prose(700 + n, 40)} {' '.join(words)} {prose(900 + n, 40)}") for n in (50, 99)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_doc_id) for r in found] == [(99, 50)]
+    assert 40 <= found[0].start <= 43 and 97 <= found[0].end <= 100
+
+
+def test_equal_passages_between_large_edits_are_kept():
+    # Six short seeds, then 45 equal words that come 60 words later in the other text.
+    seeds = [(6 * i, 6 * i, 6, 0, -1) for i in range(6)] + [(37, 95, 45, 0, -1)]
+    assert passages._passages(seeds) == [(37, 82, 95, 140, 0)]
+
+
 def test_chains_follow_both_documents():
     assert passages.chains([(0, 100), (10, 110), (20, 5), (21, 121), (300, 401), (310, 411)]) == [[0, 1, 3], [2], [4, 5]]
 
