@@ -68,6 +68,13 @@ def test_exact_duplicates(spark, docs, rows):
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_every_scan_lower_cases_its_texts_once(docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    groups = exact_dedup.duplicate_groups(docs.sparkSession.read.parquet(str(tmp_path / "docs")))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan parquet") == 2
+
+
 def test_different_texts_with_one_digest_never_merge(docs):
     with pytest.raises(Exception, match="different texts share a digest"):
         exact_dedup.duplicate_groups(docs, digest=lambda text: F.lit("same")).collect()
