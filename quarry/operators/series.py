@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_SPAN = 1 << 20
 
 
+def with_chunks(df: DataFrame, order: str, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+    """Add ``_chunk``, the range of ``chunk_span`` positions that a row lies in."""
+    return df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)))
+
+
 def trailing_window(
     df: DataFrame,
     series: str,
@@ -42,11 +47,13 @@ def trailing_window(
     are ranges of it, and unique within a series; with ``distinct`` rows
     repeating a (series, order) pair are reduced to one inside the same
     shuffle that forms the windows (they must be copies of each other), and
-    ``copies_col`` (if given) receives how many rows each pair had.
+    ``copies_col`` (if given) receives how many rows each pair had.  Rows that
+    have their ``_chunk`` already keep it, so a table that was dealt out by series
+    and chunk is not shuffled again.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    staged = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)))
+    staged = df if "_chunk" in df.columns else with_chunks(df, order, chunk_span)
     if distinct:
         # The chunk is a function of the position, so de-duplicating on
         # (series, chunk, position) after hashing on (series, chunk) needs no

@@ -13,11 +13,14 @@ output and changes nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.bars import BAR_FIELDS, PRICE_THRESHOLD, VOLUME_FACTOR, WINDOW_BARS, bar_values, latest_anomalies, window_anomalies
+from quarry.operators.series import with_chunks
 from quarry.streaming.runner import StreamPaths, start_batches
 
 VALUE_FIELDS = ["open", "high", "low", "close"]
@@ -33,6 +36,24 @@ OUTPUT_SCHEMA = (
 )
 
 
+def arranged(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """Held and arriving bars with their ``state``: 'held', 'new' or 'late'.
+
+    They are dealt out by series and chunk and sorted by position, as the windows need them.
+    """
+    last = held.groupBy("file_path").agg(F.max("line_no").alias("last_line"))
+    if held.count() <= SMALL_HELD:  # else a join by series, which splits long ones
+        last = F.broadcast(last)
+    state = F.when(F.col("line_no") <= F.col("last_line"), "late").otherwise("new")
+    arrived = batch.join(last, "file_path", "left").select(*held.columns, state.alias("state"))
+    rows = with_chunks(held.withColumn("state", F.lit("held")).unionByName(arrived), "line_no")
+    place = ["file_path", "_chunk", "line_no"]
+    copy = F.row_number().over(Window.partitionBy(*place).orderBy("line_no"))
+    repeated = (F.col("state") == "new") & (copy > 1)
+    rows = rows.repartition("file_path", "_chunk").withColumn("state", F.when(repeated, "late").otherwise(F.col("state")))
+    return rows.sortWithinPartitions(*place)
+
+
 def advance(
     held: DataFrame,
     batch: DataFrame,
@@ -40,33 +61,27 @@ def advance(
     emit: str = "window",
     price_threshold: float = PRICE_THRESHOLD,
     volume_factor: float = VOLUME_FACTOR,
+    share: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> tuple[DataFrame, DataFrame]:
     """Alerts and late rows (``OUTPUT_SCHEMA``) of new bars, and the bars to hold for the next ones.
 
-    ``held`` has the last bars of every series seen so far, in ``HELD_SCHEMA``.
+    ``held`` has the last bars of every series seen so far, in ``HELD_SCHEMA``.  Both
+    results come from one table of all these bars, which ``share`` can persist.
     """
-    keys = ["file_path", "line_no"]
-    values = [F.first(c).alias(c) for c in BAR_FIELDS if c not in keys]
-    arrived = batch.groupBy(*keys).agg(*values, F.count("*").alias("copies"))
-    last = held.groupBy("file_path").agg(F.max("line_no").alias("last_line"))
-    if held.count() <= SMALL_HELD:  # else a join by series, which splits long ones
-        last = F.broadcast(last)
-    new = F.coalesce(F.col("line_no") > F.col("last_line"), F.lit(True))
-    arrived = arrived.join(last, "file_path", "left").withColumn("new", new)
-    bars = held.withColumn("new", F.lit(False)).unionByName(arrived.where("new").select(*held.columns, "new"))
+    rows = share(arranged(held, batch))
+    bars = rows.where("state != 'late'").withColumn("new", F.col("state") == "new").drop("state")
 
     test = window_anomalies if emit == "window" else latest_anomalies
-    alerts = test(bars, n=n, price_threshold=price_threshold, volume_factor=volume_factor, keep=("new",))
+    alerts = test(bars, n=n, price_threshold=price_threshold, volume_factor=volume_factor, keep=("new",), repeats=False)
     alerts = alerts.where("new")  # held bars were tested when they arrived
     if emit == "latest":
         alerts = alerts.withColumn("emit_line_no", F.col("line_no"))
-    surplus = F.array_repeat(F.lit("late"), (F.col("copies") - F.col("new").cast("int")).cast("int"))
-    late = bar_values(arrived).withColumn("kind", F.explode(surplus))
+    late = bar_values(rows.where("state = 'late'")).withColumn("kind", F.lit("late"))
     output = alerts.withColumn("kind", F.lit("alert")).drop("new").unionByName(
         late.select("kind", "company", "file_path", *BAR_FIELDS), allowMissingColumns=True
     )
     newest = F.row_number().over(Window.partitionBy("file_path").orderBy(F.desc("line_no")))
-    keep = bars.withColumn("_newest", newest).where(F.col("_newest") <= max(n - 1, 1)).drop("_newest", "new")
+    keep = bars.withColumn("_newest", newest).where(F.col("_newest") <= max(n - 1, 1)).select(*held.columns)
     return output.select(*[field.split(" ")[0] for field in OUTPUT_SCHEMA.split(", ")]), keep
 
 
@@ -93,14 +108,20 @@ def start_bar_alerts(
         return f"{paths.checkpoint}-bars/{epoch_id % 2}"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark, batch = batch.sparkSession, batch.persist()
-        held = spark.createDataFrame([], HELD_SCHEMA)
+        spark, shared = batch.sparkSession, []
+
+        def share(rows: DataFrame) -> DataFrame:
+            shared.append(rows.persist())
+            return rows
+
+        held = spark.createDataFrame([], HELD_SCHEMA).limit(0)  # known to be empty when planned: no join
         if epoch_id:
             held = spark.read.schema(HELD_SCHEMA).parquet(held_after(epoch_id - 1))
-        output, keep = advance(held, batch, n, emit, price_threshold, volume_factor)
+        output, keep = advance(held, batch, n, emit, price_threshold, volume_factor, share)
         output.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
         keep.write.mode("overwrite").parquet(held_after(epoch_id))
-        batch.unpersist()
+        for rows in shared:
+            rows.unpersist()
 
     return start_batches(bars, paths, handle, trigger=trigger, interval=interval)
 
