stream_latest_bar_anomalies: the shared table of a micro-batch is built once

Symptom: Parts of the table that alerts, late rows and held bars share were computed twice.
Evidence: The scans for the output start together, while the persisted table is still empty. On 1,212,000 bars they sorted 333,790 rows a second time: 48 MB read from shuffles, 38 MB written.
Fix: The held bars are written first. They need one scan, which fills the table for the others. A replay starts from the held bars before, so the order is safe.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 586 -> 390 s, shuffle 2.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.76 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 2298 -> 1127 s, shuffle 18.28 -> 2.28 GB, spill 2.20 -> 0.00 GB, read 23.45 -> 16.39 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 634 -> 406 s, shuffle 2.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.76 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -118,8 +118,9 @@ def start_bar_alerts(
         if epoch_id:
             held = spark.read.schema(HELD_SCHEMA).parquet(held_after(epoch_id - 1))
         output, keep = advance(held, batch, n, emit, price_threshold, volume_factor, share)
-        output.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
+        # The held bars need one scan, which fills the persisted table; the scans for the output would all start on it at once.
         keep.write.mode("overwrite").parquet(held_after(epoch_id))
+        output.write.mode("overwrite").parquet(f"{paths.output}/batch-{epoch_id:012d}")
         for rows in shared:
             rows.unpersist()
 

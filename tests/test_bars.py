@@ -157,6 +157,30 @@ def test_stream_cut_and_restart_equal_batch(spark, data_dir, tmp_path, emit):
     assert late == bars.count() - bars.select("file_path", "line_no").distinct().count() > 0  # the repeated rows
 
 
+def test_held_bars_are_written_before_the_output(spark, tmp_path):
+    from quarry.streaming.bars import HELD_SCHEMA, OUTPUT_SCHEMA, alerts_of, start_bar_alerts
+    from quarry.streaming.runner import StreamPaths, drain, read_batches
+
+    rows = [("a_1.csv", i, 1.0, 1.0, 1.0, 1.0 + i, i) for i in range(1, 15)]
+    bars = spark.createDataFrame(rows + rows[:2], HELD_SCHEMA)
+    bars.write.parquet(str(tmp_path / "bars"))
+    paths = StreamPaths.under(str(tmp_path / "run"))
+
+    def stream():
+        return spark.readStream.schema(HELD_SCHEMA).parquet(str(tmp_path / "bars"))
+
+    os.mkdir(tmp_path / "run")
+    open(paths.output, "w").close()  # a file where the output folder belongs stops the job between its two tables
+    with pytest.raises(Exception):
+        drain(start_bar_alerts(stream(), paths, "latest"))
+    held = spark.read.schema(HELD_SCHEMA).parquet(f"{paths.checkpoint}-bars/0")
+    assert sorted(r.line_no for r in held.collect()) == list(range(6, 15))
+    os.remove(paths.output)
+    drain(start_bar_alerts(stream(), paths, "latest"))
+    found = alerts_of(read_batches(spark, paths, OUTPUT_SCHEMA), "latest").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, ops.latest_anomalies(bars).collect())) != []
+
+
 def test_late_bars_change_nothing(spark):
     from quarry.streaming.bars import HELD_SCHEMA, advance
 
