@@ -256,3 +256,24 @@ def test_gap_report_across_chunks(spark):
 def test_daily_rollup_matches_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     assert_same(q.bar_daily_rollup(spark, root), q.BAR_DAILY_ROLLUP_SQL, root)
+
+
+@pytest.mark.parametrize("span", [1, 3, 1 << 8])
+def test_daily_rollup_on_odd_bars(spark, span):
+    import datetime as dt
+
+    nan, one, two = float("nan"), dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 2, 9)
+    # Bars made up for the test: a repeated one, missing values, a late one and one without a time.
+    rows = [
+        ("x/a_1.csv", 1, one, nan, 5.0, None, 1.0, 10), ("x/a_1.csv", 2, one, 2.0, nan, 3.0, nan, None),
+        ("x/a_1.csv", 2, one, 2.0, nan, 3.0, nan, None), ("x/a_1.csv", 3, two, None, None, None, None, None),
+        ("x/a_1.csv", 4, None, 9.0, 9.0, 9.0, 9.0, 9), ("x/a_1.csv", 5, one, 4.0, 4.0, 4.0, 4.0, 7),
+        ("x/a_1.csv", 5, one, 4.0, 4.0, 4.0, 4.0, 7), ("b.csv", 5, one, 0.0, 0.0, 0.0, 0.0, 0),
+    ]
+    bars = spark.createDataFrame(rows, "file_path string, line_no long, trade_ts timestamp, open double, high double, low double, close double, volume long")
+    assert sorted(map(tuple, ops.daily_rollup(bars, span).collect())) == [
+        ("b.csv", one.date(), "b.csv", 0.0, 0.0, 0.0, 0.0, 0, 1),
+        ("x/a_1.csv", one.date(), "a", 2.0, 5.0, 3.0, 4.0, 17, 3),
+        ("x/a_1.csv", two.date(), "a", None, None, None, None, None, 1),
+    ]
+    assert ops.daily_rollup(bars.limit(0), span).collect() == []

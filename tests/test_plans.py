@@ -38,3 +38,10 @@ def test_bar_windows_use_one_shuffle_by_series_chunk(spark, sf001):
     by_key = re.findall(r"Exchange hashpartitioning\(file_path#\d+, line_no#\d+L?, \d+\)", plan)
     assert by_chunk and not by_key  # repeated bars are dropped inside the window shuffle
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_days_are_summed_up_next_to_their_bars(spark, sf001):
+    plan = _plan(bars.bar_daily_rollup(spark, sf001))
+    shuffles = re.findall(r"Exchange hashpartitioning\(file_path#\d+, (\w+)#", plan)
+    assert shuffles == ["day", "_chunk"]  # bars of a day stay together until they are summed up
+    assert plan.count("HashAggregate") == 0 and plan.count("Sort [") == 2  # one sort a shuffle, and no hash table beside it
